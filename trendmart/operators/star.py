@@ -169,3 +169,31 @@ def resolve_natural_keys(star: dict[str, DataFrame]) -> DataFrame:
         .join(broadcast_if_small(star[DATE_DIM.name].select("publish_time_key", "publish_time")), "publish_time_key")
         .select(*natural_fact_columns())
     )
+
+
+def keyed_dimension(snapshots: DataFrame, name: str, scratch: str) -> DataFrame:
+    """One dimension with dense keys (the date dimension needs no numbering)."""
+    members = dimension_members(snapshots)[name]
+    if name == DATE_DIM.name:
+        return date_dim_from_dates(members)
+    table = {t.name: t for t in STAR_TABLES}[name]
+    order = [c for c in table.columns if c != table.primary_key[0]]
+    return dense_keys(members, order, table.primary_key[0], f"{scratch}/{name}_members").select(*table.columns)
+
+
+def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch: str) -> DataFrame:
+    """Add members not yet in ``existing`` with keys after its largest key.
+
+    Existing members keep their keys; new members are numbered densely from
+    max(key) + 1 in ascending natural-key order. Returns the whole dimension
+    with an ``is_new`` flag.
+    """
+    table = {t.name: t for t in STAR_TABLES}[name]
+    key = table.primary_key[0]
+    natural = [c for c in table.columns if c != key]
+    top = existing.agg(F.max(key)).first()[0] or 0
+    fresh = members.select(*natural).distinct().join(existing.select(*natural), natural, "left_anti")
+    numbered = dense_keys(fresh, natural, key, f"{scratch}/{name}_new_members", start=top + 1)
+    return existing.select(*table.columns, F.lit(False).alias("is_new")).unionByName(
+        numbered.select(*table.columns, F.lit(True).alias("is_new"))
+    )
