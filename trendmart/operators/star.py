@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.fields import calendar_key
@@ -70,23 +70,33 @@ def date_dim_from_dates(dates: DataFrame) -> DataFrame:
     )
 
 
+# Dimensions whose members come from a bounded catalogue (the category
+# documents, the configured regions): numbered with one ordinary window.
+BOUNDED_DIMENSIONS = (CATEGORY_DIM.name, REGION_DIM.name)
+
+
+def number_members(members: DataFrame, name: str, scratch: str) -> DataFrame:
+    """Dense keys for one dimension's distinct members, in published column order."""
+    table = {t.name: t for t in STAR_TABLES}[name]
+    key = table.primary_key[0]
+    order = [c for c in table.columns if c != key]
+    if name in BOUNDED_DIMENSIONS:
+        numbered = members.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    else:
+        numbered = dense_keys(members, order, key, f"{scratch}/{name}_members")
+    return numbered.select(*table.columns)
+
+
 def keyed_dimensions(snapshots: DataFrame, scratch: str) -> dict[str, DataFrame]:
     """The five dimensions with dense keys, in their published column order.
 
     ``scratch`` is a folder of the current run for the key computation.
     """
     members = dimension_members(snapshots)
-    out = {}
-    for table, order in (
-        (VIDEO_DIM, ["video_id", "video_title"]),
-        (CHANNEL_DIM, ["channel_title"]),
-        (CATEGORY_DIM, ["category_title"]),
-        (REGION_DIM, ["region"]),
-    ):
-        key = table.primary_key[0]
-        out[table.name] = dense_keys(members[table.name], order, key, f"{scratch}/{table.name}_members").select(
-            *table.columns
-        )
+    out = {
+        t.name: number_members(members[t.name], t.name, scratch)
+        for t in (VIDEO_DIM, CHANNEL_DIM, CATEGORY_DIM, REGION_DIM)
+    }
     out[DATE_DIM.name] = date_dim_from_dates(members[DATE_DIM.name])
     return out
 
@@ -176,9 +186,7 @@ def keyed_dimension(snapshots: DataFrame, name: str, scratch: str) -> DataFrame:
     members = dimension_members(snapshots)[name]
     if name == DATE_DIM.name:
         return date_dim_from_dates(members)
-    table = {t.name: t for t in STAR_TABLES}[name]
-    order = [c for c in table.columns if c != table.primary_key[0]]
-    return dense_keys(members, order, table.primary_key[0], f"{scratch}/{name}_members").select(*table.columns)
+    return number_members(members, name, scratch)
 
 
 def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch: str) -> DataFrame:
