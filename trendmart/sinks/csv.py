@@ -79,3 +79,45 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType) -
     """Read a partitioned export; partition columns come from folder names and
     are cast to the types in ``schema``."""
     return _restore_empty(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
+
+
+PART_FIELDS = 64
+
+
+def read_parts_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Bag union of every ``.csv`` part under ``folder``, each bound to the
+    column names of its own header: parts may order or omit columns
+    differently; absent columns are NULL and values are cast to ``schema``.
+
+    Parts are read in one pass as positional text fields; a part's first
+    record (the header) is found by its position in the part, which multi-line
+    CSV reads keep because a part is never split across tasks.
+    """
+    positional = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(PART_FIELDS)])
+    raw = (
+        spark.read.options(**dict(READ_OPTIONS, header="false", enforceSchema="true", mode="PERMISSIVE"))
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .schema(positional)
+        .csv(folder.rstrip("/") + "/")
+        .select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.array(*[F.col(f"f{i}") for i in range(PART_FIELDS)]).alias("_fields"),
+        )
+    )
+    first = raw.groupBy("_file").agg(F.min("_row").alias("_row"))
+    headers = raw.join(first, ["_file", "_row"], "left_semi").select("_file", F.col("_fields").alias("_names"))
+    records = raw.join(first.withColumnRenamed("_row", "_header_row"), "_file").where(
+        F.col("_row") != F.col("_header_row")
+    )
+    # One header row per part file.
+    bound = records.join(headers, "_file")
+
+    def field(f: T.StructField) -> F.Column:
+        idx = F.array_position(F.col("_names"), F.lit(f.name)).cast("int")
+        value = F.when(idx > 0, F.element_at(F.col("_fields"), idx))
+        value = F.when(value == EMPTY_MARKER, F.lit("")).otherwise(value)
+        return value.cast(f.dataType).alias(f.name)
+
+    return bound.select(*[field(f) for f in schema.fields])

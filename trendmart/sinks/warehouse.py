@@ -60,7 +60,7 @@ class CatalogWarehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create_tables(self, tables=STAR_TABLES) -> list[str]:
         """Create the absent tables; return the names created."""
@@ -110,7 +110,7 @@ class CatalogWarehouse:
             props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(t.name)}").collect()}
             key = set(filter(None, props.get("primary_key", "").split(",")))
             not_null = props.get("not_null") == "all"
-            for c in self.spark.catalog.listColumns(t.name, self.database):
+            for c in self.spark.catalog.listColumns(f"{self.database}.{t.name}"):
                 rows.append(
                     (t.name, c.name, TYPE_NAMES.get(c.dataType, c.dataType.upper()), c.nullable and not not_null, c.name in key)
                 )
