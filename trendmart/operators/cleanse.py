@@ -45,8 +45,9 @@ def normalize_snapshot_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
+def _parsed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *keep,
         "video_id",
         trim_spaces("title").alias("title"),
         "channel_title",
@@ -65,22 +66,23 @@ def _all_present(cols) -> Column:
     return cond
 
 
-def cleanse(raw: DataFrame, documents: DataFrame) -> DataFrame:
-    """Cleansed snapshot rows with the snapshot table's 13 columns.
+def cleanse(raw: DataFrame, documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleansed snapshot rows with the snapshot table's 13 columns (plus the
+    raw columns named in ``keep``, carried along unchanged).
 
     The category lookup is one row per region and listed id, bounded by the
     size of the category documents, so it is broadcast after a size check and
     the raw rows are never shuffled for the join.
     """
     categories = broadcast_if_small(resolvable_categories(documents))
-    rows = _parsed(raw).where(
+    rows = _parsed(raw, keep).where(
         _all_present(REQUIRED_RAW + ("category_id", "publish_time", "trending_date", "region"))
     )
     return (
         rows.join(categories, ["region", "category_id"], "inner")
         .withColumn("year", F.year("publish_time"))
         .withColumn("month", F.month("publish_time"))
-        .select(*SNAPSHOT_COLUMNS)
+        .select(*SNAPSHOT_COLUMNS, *keep)
     )
 
 
