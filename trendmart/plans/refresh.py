@@ -150,9 +150,9 @@ def snapshots_from_root(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_from_root(spark: SparkSession, root: str, run: RunFolder, title_match: bool = False) -> dict[str, DataFrame]:
-    """Load the snapshot table, then build and write the six star tables."""
-    name = load_snapshots(spark, root, run)
-    snapshots = snapshot_table.read_snapshot_table(spark, name)
+    """Cleanse the landed rows once into the run folder, then build and write
+    the six star tables from that copy."""
+    snapshots = materialize(snapshots_from_root(spark, root), run.sub("cleansed"))
     return star_ops.build_star(snapshots, run.sub("star"), title_match)
 
 
@@ -326,9 +326,9 @@ def fact_merge_new_batch(spark: SparkSession, root: str) -> DataFrame:
     cutoff = _instant(LATE_BATCH_CUTOFF)
     raw = tables.raw_snapshots(spark, root)
     docs = tables.category_documents(spark, root)
-    early = cleanse.cleanse(raw.where(F.col("ingested_at") < cutoff), docs)
+    early = materialize(cleanse.cleanse(raw.where(F.col("ingested_at") < cutoff), docs), run.sub("cleansed_v1"))
     first = star_ops.build_star(early, run.sub("star_v1"))
-    batch = cleanse.cleanse(raw.where(F.col("ingested_at") >= cutoff), docs)
+    batch = materialize(cleanse.cleanse(raw.where(F.col("ingested_at") >= cutoff), docs), run.sub("batch"))
     merged = merge.merge_batch(first, batch, run.sub("star_v2"))
     return star_ops.resolve_natural_keys(merged)
 
