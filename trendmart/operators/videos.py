@@ -47,16 +47,25 @@ def retitled_videos(snapshots: DataFrame) -> DataFrame:
 
 
 def duplicate_snapshot_rows(raw: DataFrame) -> DataFrame:
-    """Raw entries delivered more than once for one video, region and day text."""
+    """Raw entries delivered more than once for one video, region and day text.
+
+    Whether a group's rows are identical (apart from the delivery columns) is
+    decided on a SHA-256 digest of the other columns, NULLs included: the
+    smallest and largest digest of the group agree exactly when all rows do.
+    Min and max are combinable, so long descriptions never enter a distinct
+    aggregate or a shuffle.
+    """
     keys = ["video_id", "region", "trending_date"]
     others = [c for c in raw.columns if c not in keys + ["source_file", "ingested_at"]]
+    digest = F.sha2(F.to_json(F.struct(*others), {"ignoreNullFields": "false"}), 256)
     return (
         raw.where(F.col("video_id").isNotNull() & F.col("region").isNotNull() & F.col("trending_date").isNotNull())
+        .select(*keys, "ingested_at", digest.alias("_digest"))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("ingested_at").alias("loads"),
-            (F.count_distinct(F.struct(*others)) == 1).alias("identical"),
+            (F.min("_digest") == F.max("_digest")).alias("identical"),
         )
         .where(F.col("copies") > 1)
     )

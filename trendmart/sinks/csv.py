@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmart.operators.joins import broadcast_if_small
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -106,12 +108,11 @@ def read_parts_by_header(spark: SparkSession, folder: str, schema: T.StructType)
             F.array(*[F.col(f"f{i}") for i in range(PART_FIELDS)]).alias("_fields"),
         )
     )
-    first = raw.groupBy("_file").agg(F.min("_row").alias("_row"))
-    headers = raw.join(first, ["_file", "_row"], "left_semi").select("_file", F.col("_fields").alias("_names"))
-    records = raw.join(first.withColumnRenamed("_row", "_header_row"), "_file").where(
-        F.col("_row") != F.col("_header_row")
-    )
-    # One header row per part file.
+    # One row per part file: a small side, broadcast after a size check.
+    first = broadcast_if_small(raw.groupBy("_file").agg(F.min("_row").alias("_header_row")))
+    headers = raw.join(first, "_file").where(F.col("_row") == F.col("_header_row"))
+    headers = broadcast_if_small(headers.select("_file", F.col("_fields").alias("_names")))
+    records = raw.join(first, "_file").where(F.col("_row") != F.col("_header_row"))
     bound = records.join(headers, "_file")
 
     def field(f: T.StructField) -> F.Column:

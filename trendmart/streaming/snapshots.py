@@ -73,8 +73,10 @@ class BatchTable:
         return df if before is None else df.where(F.col(EPOCH) < before)
 
 
-def _start(writer, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start with the checkpoint; by default process what has landed and stop
+    (``{"availableNow": True}``), or pass e.g. ``{"processingTime": "1 minute"}``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 # Cleanse and append ----------------------------------------------------------
@@ -83,12 +85,13 @@ def _start(writer, checkpoint: str) -> StreamingQuery:
 def start_cleanse_stream(
     spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Cleanse arriving rows (category documents as a static lookup) and append
     them to the partitioned snapshot table through the exactly-once file sink."""
     rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents)
     writer = rows.writeStream.format("parquet").partitionBy(*SNAPSHOT_PARTITIONS).option("path", table_path)
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 # Drop repeated deliveries ----------------------------------------------------
@@ -103,7 +106,8 @@ def copy_key(cols=COPY_COLUMNS) -> F.Column:
 
 
 def start_dedup_stream(
-    spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the first delivery of every set of copies.
 
@@ -126,7 +130,7 @@ def start_dedup_stream(
         table.write(best.join(seen, "_key", "left_anti"), batch_id)
 
     writer = snapshot_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(per_batch)
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 def deduplicated_rows(spark: SparkSession, out_path: str) -> DataFrame:
@@ -154,6 +158,7 @@ STATS = T.StructType(
 def start_stats_stream(
     spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running peaks, trending span and row count per video and region.
 
@@ -174,7 +179,7 @@ def start_stats_stream(
     )
     table = BatchTable(spark, table_path, STATS)
     writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 def current_stats(spark: SparkSession, table_path: str) -> DataFrame:
@@ -210,6 +215,7 @@ def start_daily_volume_stream(
     buckets: int = 16,
     lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Distinct on-time videos and late rows per region and trending day.
 
@@ -259,7 +265,7 @@ def start_daily_volume_stream(
     )
     table = BatchTable(spark, table_path, VOLUME_OUT)
     writer = counted.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
@@ -280,6 +286,7 @@ def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
 def start_feed_file_stream(
     spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Parse newly landed ``.csv`` objects by their own headers, cleanse the
     records and append them to the partitioned snapshot table; the file
@@ -296,7 +303,7 @@ def start_feed_file_stream(
     files = feed_files.with_relative_paths(reader.load(landing), landing)
     rows = cleanse.cleanse(feed_files.feed_records(files), documents)
     writer = rows.writeStream.format("parquet").partitionBy(*SNAPSHOT_PARTITIONS).option("path", table_path)
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, trigger)
 
 
 def appended_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
