@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a lookup side may have to be broadcast to every
+# executor: half a million short dimension rows are a few tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
