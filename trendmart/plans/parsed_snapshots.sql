@@ -1,5 +1,5 @@
 -- Raw snapshot rows with title trimmed of U+0020, UTC publish date and yy.dd.MM trending day.
-SELECT video_id, region, ingested_at, source_file,
+SELECT video_id, region, ingested_at AT TIME ZONE 'UTC' AS ingested_at, source_file,
        trending_date AS raw_trending_date, publish_time AS raw_publish_time,
        rtrim(ltrim(title, ' '), ' ') AS title, channel_title, category_id,
        CASE WHEN regexp_full_match(publish_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
