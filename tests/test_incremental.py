@@ -36,13 +36,14 @@ def test_resume_after_stop_equals_full_rebuild(spark, tmp_path):
     staged = spark.read.parquet(staged_path)
     expected = _bag(star_ops.natural_fact(rows).select(*NATURAL_FACT.fieldNames()))
 
-    state = DailyFactState(spark, str(tmp_path / "state"))
+    state = DailyFactState(spark, str(tmp_path / "state"), compact_every=2)
     # A run stopped after the first two days.
     first = staged.where(F.col("trending_date") <= F.lit(D(2017, 11, 15)))
     run_daily_merges(spark, first, state)
     assert state.finished_days() == [D(2017, 11, 14), D(2017, 11, 15)]
     resumed = run_daily_merges(spark, staged, state)
     assert state.finished_days() == [D(2017, 11, 14), D(2017, 11, 15), D(2017, 11, 16), D(2018, 1, 2)]
+    assert state.base_day() == D(2018, 1, 2)
     assert _bag(resumed) == expected
     # Rerunning finished days changes nothing.
     assert _bag(run_daily_merges(spark, staged, state)) == expected

@@ -23,7 +23,8 @@ from trendmart.operators.joins import broadcast_if_small
 from trendmart.schemas import COUNTERS, DATE_DIM, DIMENSIONS, VIDEO_FACT
 
 
-def _regroup(rollups: DataFrame) -> DataFrame:
+def regroup_rollups(rollups: DataFrame) -> DataFrame:
+    """Rollup rows of the same natural groups merged into one row per group."""
     return rollups.groupBy(*star_ops.FACT_GROUP).agg(
         *[F.max(c).alias(c) for c in COUNTERS],
         F.min("start_trending_date").alias("start_trending_date"),
@@ -33,12 +34,12 @@ def _regroup(rollups: DataFrame) -> DataFrame:
 
 def merge_rollups(old: DataFrame, new: DataFrame) -> DataFrame:
     """Union of two rollups over the same natural groups, re-aggregated."""
-    return _regroup(old.unionByName(new))
+    return regroup_rollups(old.unionByName(new))
 
 
 def rollup_of_star(star: dict[str, DataFrame]) -> DataFrame:
     """The existing fact as one row per natural group (fan-out removed)."""
-    return _regroup(star_ops.resolve_natural_keys(star).drop("video_title"))
+    return regroup_rollups(star_ops.resolve_natural_keys(star).drop("video_title"))
 
 
 def fact_from_rollup(rollup: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -1,17 +1,21 @@
 """Incremental fact maintenance: fold trending days into the fact one at a time.
 
-State after day *d* is one versioned Parquet folder holding
-
-* the rollup of every natural group seen so far (each counter's maximum and
-  the first and last trending day), and
-* the video dimension's members (video id and title pairs) seen so far,
-
-written in one job per day from the previous version plus that day's cleansed
-rows, then acknowledged with a marker. A day with a marker is finished: a
-rerun skips it, and a restarted job resumes from the first unfinished day.
-Because maxima and minima merge exactly, the state after the last day equals
-a full rebuild, and the fact in natural keys is the rollup fanned out over the
-video members (every title of a video id carries the id's whole history).
+The state is kept merge-on-read:
+
+* every trending day writes one *delta* — the rollup of that day's rows per
+  natural group (each counter's maximum, first and last trending day) and the
+  day's video members (video id and title pairs) — and then a marker; work per
+  day is proportional to that day's rows, never to the whole history;
+* every ``compact_every`` days the latest base and the deltas since are merged
+  into a new *base* version.
+
+The current state is the latest base merged with the deltas after it. Maxima,
+minima and distinct members merge exactly and idempotently, so a rerun of a
+finished day (skipped, or rewritten to the same delta) changes nothing, a
+restarted job resumes from the first unfinished day, and the state after the
+last day equals a full rebuild. The fact in natural keys is the merged rollup
+fanned out over the video members (every title of a video id carries the id's
+whole history).
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trendmart.operators import cleanse
 from trendmart.operators import star as star_ops
-from trendmart.operators.merge import merge_rollups
+from trendmart.operators.merge import regroup_rollups
 from trendmart.schemas import COUNTERS, NATURAL_FACT
 from trendmart.session import new_run
 from trendmart.sources import tables
@@ -38,48 +42,66 @@ def _state_schema() -> str:
 
 
 class DailyFactState:
-    """Versioned state folders and day markers under one folder."""
+    """Deltas, base versions and markers under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.compact_every = compact_every
 
-    def _jvm_fs(self):
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.folder)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def finished_days(self) -> list[dt.date]:
-        fs, jvm = self._jvm_fs()
-        done = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/_done")
-        if not fs.exists(done):
+    def _markers(self, kind: str) -> list[dt.date]:
+        fs, jvm = self._fs()
+        where = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}")
+        if not fs.exists(where):
             return []
-        return sorted(dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(done))
-
-    def mark_done(self, day: dt.date) -> None:
-        fs, jvm = self._jvm_fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/_done/{day.isoformat()}"), True).close()
+        return sorted(dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(where))
 
-    def version_path(self, day: dt.date) -> str:
-        return f"{self.folder}/v={day.isoformat()}"
+    def _mark(self, kind: str, day: dt.date) -> None:
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}/{day.isoformat()}"), True).close()
 
-    def read(self, day: dt.date | None) -> DataFrame:
-        if day is None:
+    def finished_days(self) -> list[dt.date]:
+        return self._markers("_done")
+
+    def base_day(self) -> dt.date | None:
+        bases = self._markers("_base")
+        return bases[-1] if bases else None
+
+    def write_delta(self, day: dt.date, delta: DataFrame) -> None:
+        delta.write.mode("overwrite").parquet(f"{self.folder}/delta/day={day.isoformat()}")
+        self._mark("_done", day)
+
+    def read(self) -> DataFrame:
+        """The current state: latest base merged with the deltas after it."""
+        base = self.base_day()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(_state_schema()).parquet(f"{self.folder}/base/v={base.isoformat()}"))
+        later = [d for d in self.finished_days() if base is None or d > base]
+        if later:
+            paths = [f"{self.folder}/delta/day={d.isoformat()}" for d in later]
+            parts.append(self.spark.read.schema(_state_schema()).parquet(*paths))
+        if not parts:
             return self.spark.createDataFrame([], _state_schema())
-        return self.spark.read.parquet(self.version_path(day))
-
-
-def merge_day(state: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """The next state: previous rollup merged with the day's rollup, previous
-    video members plus the day's."""
-    old_rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
-    rollup = merge_rollups(old_rollup, star_ops.peak_groups(day_rows, star_ops.FACT_GROUP))
-    members = (
-        state.where(F.col("kind") == "video")
-        .select("video_id", "video_title")
-        .unionByName(day_rows.select("video_id", F.col("title").alias("video_title")))
-        .distinct()
-    )
+        state = parts[0]
+        for p in parts[1:]:
+            state = state.unionByName(p)
+        return combine(state)
+
+    def compact_if_due(self, day: dt.date) -> None:
+        base = self.base_day()
+        pending = [d for d in self.finished_days() if base is None or d > base]
+        if len(pending) >= self.compact_every:
+            self.read().write.mode("overwrite").parquet(f"{self.folder}/base/v={day.isoformat()}")
+            self._mark("_base", day)
+
+
+def _rows(rollup: DataFrame, members: DataFrame) -> DataFrame:
     rollup_rows = rollup.select(F.lit("rollup").alias("kind"), *STATE_COLUMNS, F.lit(None).cast("string").alias("video_title"))
     member_rows = members.select(
         F.lit("video").alias("kind"),
@@ -89,8 +111,23 @@ def merge_day(state: DataFrame, day_rows: DataFrame) -> DataFrame:
     return rollup_rows.unionByName(member_rows)
 
 
+def day_delta(day_rows: DataFrame) -> DataFrame:
+    """One day's contribution: its rollup per natural group and its members."""
+    rollup = star_ops.peak_groups(day_rows, star_ops.FACT_GROUP)
+    members = day_rows.select("video_id", F.col("title").alias("video_title")).distinct()
+    return _rows(rollup, members)
+
+
+def combine(state: DataFrame) -> DataFrame:
+    """Merge state rows (bases and deltas): regroup the rollups, dedupe members."""
+    rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
+    merged = regroup_rollups(rollup)
+    members = state.where(F.col("kind") == "video").select("video_id", "video_title").distinct()
+    return _rows(merged, members)
+
+
 def natural_fact_of(state: DataFrame) -> DataFrame:
-    """The fact in natural keys from a state version."""
+    """The fact in natural keys from a merged state."""
     rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
     members = state.where(F.col("kind") == "video").select("video_id", "video_title")
     return rollup.join(members, "video_id").select(*NATURAL_FACT.fieldNames())
@@ -101,15 +138,12 @@ def run_daily_merges(spark: SparkSession, staged: DataFrame, state: DailyFactSta
     trending day) into ``state`` in ascending order, skipping finished days."""
     days = [r["trending_date"] for r in staged.select("trending_date").distinct().orderBy("trending_date").collect()]
     finished = set(state.finished_days())
-    previous = max(finished) if finished else None
     for day in days:
         if day in finished:
             continue
-        next_state = merge_day(state.read(previous), staged.where(F.col("trending_date") == F.lit(day)))
-        next_state.write.mode("overwrite").parquet(state.version_path(day))
-        state.mark_done(day)
-        previous = day
-    return natural_fact_of(state.read(previous))
+        state.write_delta(day, day_delta(staged.where(F.col("trending_date") == F.lit(day))))
+        state.compact_if_due(day)
+    return natural_fact_of(state.read())
 
 
 def incremental_daily_fact_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -120,4 +154,3 @@ def incremental_daily_fact_merge(spark: SparkSession, root: str) -> DataFrame:
     rows.write.partitionBy("trending_date").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     return run_daily_merges(spark, staged, DailyFactState(spark, run.sub("daily_state")))
-
