@@ -245,3 +245,68 @@ def region_overlap(snapshots: DataFrame, max_regions: int = 63) -> DataFrame:
         .select("p.region_a", "p.region_b")
     )
     return every_pair.join(shared, ["region_a", "region_b"], "left").fillna(0, ["shared_videos"])
+
+
+def category_views_by_region_month(snapshots: DataFrame) -> DataFrame:
+    """Per region, category and trending month: distinct videos and the sum of
+    each video's peak views there."""
+    keyed = snapshots.select(
+        "region",
+        "category_title",
+        F.year("trending_date").alias("trend_year"),
+        F.month("trending_date").alias("trend_month"),
+        "video_id",
+        "views",
+    )
+    peaks = keyed.groupBy("region", "category_title", "trend_year", "trend_month", "video_id").agg(
+        F.max("views").alias("views")
+    )
+    return peaks.groupBy("region", "category_title", "trend_year", "trend_month").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").cast("bigint").alias("views")
+    )
+
+
+def trending_list_churn(snapshots: DataFrame) -> DataFrame:
+    """Per region and listed day: videos on the list, videos that entered it
+    (not listed on the region's previous listed day) and videos that left it
+    (listed on the previous listed day, not on this one).
+
+    Listed days are numbered per region (one row per region and day, bounded by
+    the calendar); every (region, video, day) then looks one step back and
+    forward along that video's own listed days (a window group holds one
+    video's days in one region), so no two days' lists are joined.
+    The first listed day of a region has no previous day: entered and left
+    are NULL there.
+    """
+    listed = snapshots.select("region", "trending_date", "video_id").distinct()
+    days = listed.select("region", "trending_date").distinct()
+    numbered = days.withColumn(
+        "_day_no", F.row_number().over(Window.partitionBy("region").orderBy("trending_date"))
+    )
+    seen = listed.join(broadcast_if_small(numbered), ["region", "trending_date"])
+    per_video = Window.partitionBy("region", "video_id").orderBy("_day_no")
+    steps = seen.select(
+        "region",
+        "_day_no",
+        (F.coalesce(F.lag("_day_no").over(per_video), F.lit(-1)) != F.col("_day_no") - 1).alias("_entered"),
+        (F.coalesce(F.lead("_day_no").over(per_video), F.lit(-1)) != F.col("_day_no") + 1).alias("_leaves_next"),
+    )
+    on_day = steps.groupBy("region", "_day_no").agg(
+        F.count(F.lit(1)).alias("videos"), F.count_if("_entered").alias("entered")
+    )
+    left = (
+        steps.where("_leaves_next")
+        .groupBy("region", (F.col("_day_no") + 1).alias("_day_no"))
+        .agg(F.count(F.lit(1)).alias("left"))
+    )
+    return (
+        numbered.join(on_day, ["region", "_day_no"])
+        .join(left, ["region", "_day_no"], "left")
+        .select(
+            "region",
+            "trending_date",
+            "videos",
+            F.when(F.col("_day_no") == 1, F.lit(None)).otherwise(F.col("entered")).cast("bigint").alias("entered"),
+            F.when(F.col("_day_no") == 1, F.lit(None)).otherwise(F.coalesce("left", F.lit(0))).cast("bigint").alias("left"),
+        )
+    )

@@ -173,3 +173,13 @@ def category_lookup(spark: SparkSession, root: str) -> DataFrame:
 def normalize_snapshot_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row with its text fields parsed (no row dropped)."""
     return cleanse.normalize_snapshot_fields(tables.raw_snapshots(spark, root))
+
+
+def category_views_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    """Summed per-video peak views per region, category and trending month."""
+    return videos.category_views_by_region_month(cleansed_snapshots(spark, root))
+
+
+def trending_list_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and listed day: videos listed, entering and leaving."""
+    return videos.trending_list_churn(cleansed_snapshots(spark, root))
