@@ -15,6 +15,7 @@ REPORTS = [
     "duplicate_snapshot_rows", "unknown_category_ids", "counter_regressions", "video_trending_summary",
     "time_to_trend", "multi_region_videos", "daily_trending_volume", "latest_vs_peak_views", "region_overlap",
     "approx_distinct_videos_per_region_month", "approx_peak_view_quantiles_by_category",
+    "category_views_by_region_month", "trending_list_churn",
 ]
 
 
