@@ -63,3 +63,13 @@ def test_heavy_hitters_against_exact_counts(spark):
         assert abs(est - exact[v]) <= 0.002 * n
     assert "hot" in out and "c08" not in out and not any(str(k).startswith("tail") for k in out)
     assert math.isclose(out["hot"], 3000, abs_tol=0.002 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitter_channels_on_cleansed_rows(spark, folder):
+    snaps = reports.cleansed_snapshots(spark, tables_dir(folder))
+    exact = {r["channel_title"]: r["count"] for r in snaps.groupBy("channel_title").count().collect()}
+    n = sum(exact.values())
+    out = {r["channel_title"]: r["rows"] for r in reports.approx_heavy_hitter_channels(spark, tables_dir(folder)).collect()}
+    assert {c for c, k in exact.items() if k >= 0.011 * n} <= set(out)
+    assert all(exact[c] >= 0.009 * n and abs(out[c] - exact[c]) <= 0.002 * n for c in out)

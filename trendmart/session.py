@@ -72,8 +72,12 @@ def new_run(spark: SparkSession, job: str) -> RunFolder:
     return RunFolder(path, database)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write a DataFrame as Parquet to ``path`` (a folder of this run) and read it
-    back, cutting the lineage so later stages never recompute it."""
-    df.write.mode("errorifexists").parquet(path)
+    back, cutting the lineage so later stages never recompute it.
+
+    ``replace`` lets a retried step rewrite its own folder (for example a
+    replayed micro-batch); otherwise an existing folder is an error.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -20,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendmart.operators import cleanse
+from trendmart.operators.joins import broadcast_if_small
 from trendmart.schemas import RAW_SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS
+from trendmart.session import materialize
 from trendmart.sources import feed_files
 
 EPOCH = "_batch"
@@ -114,7 +116,8 @@ def start_dedup_stream(
     Within a micro-batch the earliest (ingested_at, source_file) of each copy
     key is chosen; across batches, keys already written by earlier batches are
     skipped. With rows arriving in ingestion order this keeps the first
-    delivery exactly. The output table is also the state: the keys written.
+    delivery exactly. The output table is also the state: the keys written,
+    scanned one column at a time and filtered by the batch's own keys.
     """
     table = BatchTable(spark, out_path, T.StructType(RAW_SNAPSHOT.fields + [T.StructField("_key", T.StringType())]))
     cols = [f.name for f in RAW_SNAPSHOT.fields]
@@ -126,7 +129,11 @@ def start_dedup_stream(
             .agg(F.min_by(F.struct(*cols), F.struct("ingested_at", "source_file")).alias("r"))
             .select("r.*", "_key")
         )
-        seen = table.read(before=batch_id).select("_key")
+        best = materialize(best, f"{out_path}/_pending/batch={batch_id}", replace=True)
+        # The batch's keys are few; the history is only scanned (one column) and
+        # filtered against them, never shuffled.
+        keys = broadcast_if_small(best.select("_key"))
+        seen = table.read(before=batch_id).select("_key").join(keys, "_key", "left_semi")
         table.write(best.join(seen, "_key", "left_anti"), batch_id)
 
     writer = snapshot_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(per_batch)
