@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.fields import calendar_key
 from trendmart.operators.joins import broadcast_if_small
-from trendmart.operators.keys import dense_keys
+from trendmart.operators.keys import SINGLE_TASK_MEMBERS, dense_keys
 from trendmart.schemas import (
     CATEGORY_DIM,
     CHANNEL_DIM,
@@ -75,26 +75,39 @@ def date_dim_from_dates(dates: DataFrame) -> DataFrame:
 BOUNDED_DIMENSIONS = (CATEGORY_DIM.name, REGION_DIM.name)
 
 
-def number_members(members: DataFrame, name: str, scratch: str) -> DataFrame:
-    """Dense keys for one dimension's distinct members, in published column order."""
+def number_members(members: DataFrame, name: str, scratch: str, bounded: bool = False) -> DataFrame:
+    """Dense keys for one dimension's distinct members, in published column order.
+
+    ``bounded`` says the members are known to be few (at most
+    ``keys.SINGLE_TASK_MEMBERS``); such members, and those of the dimensions
+    that come from a bounded catalogue, are numbered by one ordinary window.
+    """
     table = {t.name: t for t in STAR_TABLES}[name]
     key = table.primary_key[0]
     order = [c for c in table.columns if c != key]
-    if name in BOUNDED_DIMENSIONS:
+    if bounded or name in BOUNDED_DIMENSIONS:
         numbered = members.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         numbered = dense_keys(members, order, key, f"{scratch}/{name}_members")
     return numbered.select(*table.columns)
 
 
+def few_rows(df: DataFrame, limit: int = SINGLE_TASK_MEMBERS) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def keyed_dimensions(snapshots: DataFrame, scratch: str) -> dict[str, DataFrame]:
     """The five dimensions with dense keys, in their published column order.
 
-    ``scratch`` is a folder of the current run for the key computation.
+    ``scratch`` is a folder of the current run for the key computation. When
+    the snapshot rows themselves are few, no dimension can have more members,
+    so all are numbered by one window each.
     """
     members = dimension_members(snapshots)
+    bounded = few_rows(snapshots)
     out = {
-        t.name: number_members(members[t.name], t.name, scratch)
+        t.name: number_members(members[t.name], t.name, scratch, bounded)
         for t in (VIDEO_DIM, CHANNEL_DIM, CATEGORY_DIM, REGION_DIM)
     }
     out[DATE_DIM.name] = date_dim_from_dates(members[DATE_DIM.name])
@@ -186,7 +199,7 @@ def keyed_dimension(snapshots: DataFrame, name: str, scratch: str) -> DataFrame:
     members = dimension_members(snapshots)[name]
     if name == DATE_DIM.name:
         return date_dim_from_dates(members)
-    return number_members(members, name, scratch)
+    return number_members(members, name, scratch, few_rows(snapshots))
 
 
 def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch: str) -> DataFrame:
