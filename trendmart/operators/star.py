@@ -214,7 +214,7 @@ def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch
     natural = [c for c in table.columns if c != key]
     top = existing.agg(F.max(key)).first()[0] or 0
     fresh = members.select(*natural).distinct().join(existing.select(*natural), natural, "left_anti")
-    if name in BOUNDED_DIMENSIONS:
+    if name in BOUNDED_DIMENSIONS or few_rows(fresh):
         numbered = fresh.withColumn(key, (F.row_number().over(Window.orderBy(*natural)) + F.lit(top)).cast("bigint"))
     else:
         numbered = dense_keys(fresh, natural, key, f"{scratch}/{name}_new_members", start=top + 1)
