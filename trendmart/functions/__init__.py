@@ -1,0 +1 @@
+"""Column expressions that parse and normalise raw feed text."""

@@ -1,0 +1 @@
+"""Spark ML pipelines over the feed."""

@@ -1,0 +1 @@
+"""Jobs of (spark, folder of landed tables), and SQL statements of what they return."""

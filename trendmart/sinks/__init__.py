@@ -1,0 +1 @@
+"""Writers: lossless CSV and warehouse targets."""

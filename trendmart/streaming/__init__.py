@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving snapshot rows and feed files."""
