@@ -51,3 +51,18 @@ def test_late_rows_fold_matches_full_load(spark):
     full = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root))
     expected = {tuple(r[:3]): r["count"] for r in full.groupBy("region", "year", "month").count().collect()}
     assert out == expected
+
+
+def test_folding_the_same_batch_twice_changes_nothing(spark):
+    root = tables_dir("odd")
+    run = new_run(spark, "test_fold_twice")
+    cutoff = refresh._instant(refresh.LATE_BATCH_CUTOFF)
+    name = refresh.load_snapshots(spark, root, run, raw_filter=F.col("ingested_at") < cutoff)
+    late = cleanse.cleanse(
+        tables.raw_snapshots(spark, root).where(F.col("ingested_at") >= cutoff), tables.category_documents(spark, root)
+    )
+    first = refresh.fold_in_rows(spark, name, late, run.sub("folds"), "late")
+    after_first = _counts(spark, name)
+    second = refresh.fold_in_rows(spark, name, late, run.sub("folds"), "late")
+    assert _counts(spark, name) == after_first
+    assert sorted(first.collect()) == sorted(second.collect())

@@ -8,6 +8,7 @@ shared workspace, write only there, and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from trendmart.operators import cleanse, constraints, merge
 from trendmart.operators import star as star_ops
 from trendmart.schemas import CHANNEL_DIM, SNAPSHOT, SNAPSHOT_PARTITIONS, STAR_TABLES
-from trendmart.session import RunFolder, materialize, new_run
+from trendmart.session import Markers, RunFolder, materialize, new_run
 from trendmart.sinks import csv as csv_sink
 from trendmart.sinks.warehouse import LOAD_ORDER, CatalogWarehouse, row_counts
 from trendmart.sources import snapshot_table, tables
@@ -90,20 +91,32 @@ def overwrite_snapshot_partitions(spark: SparkSession, root: str, region: str =
     return snapshot_table.partition_counts(spark, name)
 
 
-def fold_in_rows(spark: SparkSession, name: str, rows: DataFrame, scratch: str) -> DataFrame:
-    """Add cleansed ``rows`` to the snapshot table, rewriting only the
-    partitions they touch; returns those partitions.
+def fold_in_rows(spark: SparkSession, name: str, rows: DataFrame, log: str, batch: str) -> DataFrame:
+    """Add cleansed ``rows`` (one batch, named ``batch``) to the snapshot table,
+    rewriting only the partitions they touch; returns those partitions.
 
-    The touched partitions' current rows plus the new rows are written to
-    ``scratch`` first (a table cannot be overwritten while it is read), then
-    those partitions are replaced.
+    The touched partitions' current rows plus the new rows are written to an
+    attempt folder under ``log`` first (a table cannot be overwritten while it
+    is read); a ``ready`` marker then records that folder, the partitions are
+    replaced from it, and a ``done`` marker follows. Folding the same batch
+    again is therefore safe: after ``done`` it changes nothing, after
+    ``ready`` it only repeats the replacement from the recorded rows.
     """
-    new = materialize(rows.select(*SNAPSHOT.fieldNames()), f"{scratch}/new_rows")
-    touched = materialize(new.select(*SNAPSHOT_PARTITIONS).distinct(), f"{scratch}/touched")
-    current = spark.read.table(name).join(F.broadcast(touched), list(SNAPSHOT_PARTITIONS), "left_semi")
-    merged = materialize(current.select(*SNAPSHOT.fieldNames()).unionByName(new), f"{scratch}/merged")
-    snapshot_table.overwrite_partitions(merged, name)
-    return touched
+    markers = Markers(spark, f"{log}/{batch}")
+    if markers.exists("_done"):
+        return spark.read.parquet(markers.read("_done"))
+    if markers.exists("_ready"):
+        attempt = markers.read("_ready")
+    else:
+        attempt = f"{log}/{batch}/attempt-{uuid.uuid4().hex[:8]}"
+        new = materialize(rows.select(*SNAPSHOT.fieldNames()), f"{attempt}/new_rows")
+        touched = materialize(new.select(*SNAPSHOT_PARTITIONS).distinct(), f"{attempt}/touched")
+        current = spark.read.table(name).join(F.broadcast(touched), list(SNAPSHOT_PARTITIONS), "left_semi")
+        materialize(current.select(*SNAPSHOT.fieldNames()).unionByName(new), f"{attempt}/merged")
+        markers.write("_ready", attempt)
+    snapshot_table.overwrite_partitions(spark.read.parquet(f"{attempt}/merged"), name)
+    markers.write("_done", f"{attempt}/touched")
+    return spark.read.parquet(f"{attempt}/touched")
 
 
 def late_row_partition_reload(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +127,8 @@ def late_row_partition_reload(spark: SparkSession, root: str) -> DataFrame:
     name = load_snapshots(spark, root, run, raw_filter=F.col("ingested_at") < cutoff)
     raw = tables.raw_snapshots(spark, root).where(F.col("ingested_at") >= cutoff)
     late = cleanse.cleanse(raw, tables.category_documents(spark, root))
-    touched = fold_in_rows(spark, name, late, run.sub("late_fold")).withColumn("rewritten", F.lit(True))
+    batch = f"ingested-from-{LATE_BATCH_CUTOFF:%Y%m%dT%H%M%SZ}"
+    touched = fold_in_rows(spark, name, late, run.sub("late_folds"), batch).withColumn("rewritten", F.lit(True))
     return (
         snapshot_table.partition_counts(spark, name)
         .join(F.broadcast(touched), list(SNAPSHOT_PARTITIONS), "left")

@@ -81,3 +81,43 @@ def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """
     df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Markers:
+    """Small marker files under one folder on the cluster's file system (via
+    Hadoop's FileSystem API), used to record progress that must survive a
+    restart of the Spark application."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _fs_path(self, name: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def exists(self, name: str) -> bool:
+        fs, path = self._fs_path(name)
+        return bool(fs.exists(path))
+
+    def write(self, name: str, text: str = "") -> None:
+        fs, path = self._fs_path(name)
+        out = fs.create(path, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def read(self, name: str) -> str:
+        fs, path = self._fs_path(name)
+        stream = fs.open(path)
+        jvm = self.spark.sparkContext._jvm
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def names(self) -> list[str]:
+        fs, path = self._fs_path("")
+        if not fs.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(path))
