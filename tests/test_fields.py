@@ -71,7 +71,7 @@ def test_digits_only_numbers(spark):
 
 def test_trim_keeps_tabs_and_other_spaces(spark):
     # Made-up titles with padding of several kinds.
-    values = ["  Alpha  ", "\tAlpha ", " Alpha ", "NA", "   ", None]
+    values = ["  Alpha  ", "\tAlpha ", " Alpha\u00a0", "NA", "   ", None]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     assert [r[0] for r in df.select(trim_spaces("s")).collect()] == ["Alpha", "\tAlpha", "Alpha\u00a0", "NA", "", None]
 
