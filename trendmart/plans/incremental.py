@@ -29,7 +29,7 @@ from trendmart.operators import cleanse
 from trendmart.operators import star as star_ops
 from trendmart.operators.merge import regroup_rollups
 from trendmart.schemas import COUNTERS, NATURAL_FACT
-from trendmart.session import new_run
+from trendmart.session import Markers, new_run
 from trendmart.sources import tables
 
 STATE_COLUMNS = (*star_ops.FACT_GROUP, *COUNTERS, "start_trending_date", "end_trending_date")
@@ -49,21 +49,11 @@ class DailyFactState:
         self.folder = folder.rstrip("/")
         self.compact_every = compact_every
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def _markers(self, kind: str) -> list[dt.date]:
-        fs, jvm = self._fs()
-        where = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}")
-        if not fs.exists(where):
-            return []
-        return sorted(dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(where))
+        return [dt.date.fromisoformat(n) for n in Markers(self.spark, f"{self.folder}/{kind}").names()]
 
     def _mark(self, kind: str, day: dt.date) -> None:
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}/{day.isoformat()}"), True).close()
+        Markers(self.spark, f"{self.folder}/{kind}").write(day.isoformat())
 
     def finished_days(self) -> list[dt.date]:
         return self._markers("_done")
