@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from trendmart.llm.subwords import WordwiseEncoder
+from trendmart.llm.subwords import shared_encoder
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int, size: int
     (little-endian unsigned 32-bit)."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(vocabulary_file, space_joins_word=False)
+        encoder = shared_encoder(vocabulary_file, space_joins_word=False)
         end = np.array([end_id], dtype=np.uint32)
         packer = SumOfSquares(size)
         sequence = TaskContext.get().partitionId() << 40

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -150,12 +151,18 @@ class PieceCodec:
         return self.library.decode(ids.tolist())
 
 
+@lru_cache(maxsize=2)
+def shared_codec(model_file: str) -> PieceCodec:
+    """One codec for all tasks that a Python worker runs in turn."""
+    return PieceCodec(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document of (doc_id, text): n_tokens, ids and ends (where each piece
     ends in the text's UTF-8 bytes), both little-endian signed 32-bit."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = shared_codec(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -178,7 +185,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     the text they decode to."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = shared_codec(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

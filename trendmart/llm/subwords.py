@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 # Words remembered at once; the store starts afresh when it is full.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 # White space that a cut at every space would tear apart.
 _UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -94,3 +95,10 @@ class WordwiseEncoder:
 
     def _merge(self, mapped: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(mapped)]).tobytes()
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(vocabulary_file: str, space_joins_word: bool) -> WordwiseEncoder:
+    """One encoder for all tasks that a Python worker runs in turn, so that later
+    ones find most words remembered."""
+    return WordwiseEncoder(vocabulary_file, space_joins_word)

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendmart.llm.subwords import WordwiseEncoder
+from trendmart.llm.subwords import shared_encoder
 
 BLOCK_IDS = 1 << 17  # a block closes at so many ids; one longer document is a block
 _STEP = 1 << 15  # ids (un)packed at once, a multiple of 8 so that steps end on bytes
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, path:
     ids to a new folder ``path`` in ascending ``doc_id`` order."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(vocabulary_file, space_joins_word=True)
+        encoder = shared_encoder(vocabulary_file, space_joins_word=True)
         width = max(encoder.vocabulary_size - 1, end_id).bit_length()
         end = np.array([end_id], dtype=np.uint32)
         file, first = TaskContext.get().partitionId(), 0
