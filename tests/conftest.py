@@ -1,27 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB over them."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -39,46 +26,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.trendmart.workspace", os.path.join(scratch, "workspace"))
     yield session
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the landed tables of ``root`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in ("trending_rows", "category_docs", "feed_files"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def norm(v):
-    """A value in a form both engines agree on."""
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    return v
-
-
-def spark_rows(df, columns):
-    return Counter(tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect())
-
-
-def sql_rows(con, sql):
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    return columns, Counter(tuple(norm(v) for v in row) for row in cur.fetchall())
-
-
-def assert_same_rows(df, con, sql):
-    columns, expected = sql_rows(con, sql)
-    assert sorted(df.columns) == sorted(columns), (df.columns, columns)
-    got = spark_rows(df, columns)
-    missing = expected - got
-    extra = got - expected
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from sql_checks import tables_dir
 from trendmart.models import category_text, trend_length
 from trendmart.operators import cleanse
 from trendmart.plans import learning

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables_dir
+from sql_checks import tables_dir
 from trendmart.plans import refresh, reports
 from trendmart.session import new_run
 from trendmart.sources import snapshot_table

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from sql_checks import tables_dir
 from trendmart.operators import sketches
 from trendmart.plans import reports
 

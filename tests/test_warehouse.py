@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from sql_checks import tables_dir
 from trendmart.operators.constraints import ConstraintViolation, check_constraints, referential_integrity
 from trendmart.plans import refresh
 from trendmart.session import new_run

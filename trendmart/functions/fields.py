@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 # An ISO-8601 instant: date, 'T', time to the second, an optional fraction and
 # an optional offset ('Z' or +HH:mm / -HH:mm). Group 1 is the local date-time,
 # group 3 the offset.
-ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # The feed's trending day: two-digit year, day and month separated by dots.
-TRENDING_DAY_PATTERN = r"^\d{2}\.\d{2}\.\d{2}$"
+TRENDING_DAY_PATTERN = r"^\d{2}\.\d{2}\.\d{2}\z"
 
-DIGITS_PATTERN = r"^[0-9]+$"
+# \z, unlike $, does not match before a final line end.
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,3 +75,20 @@ def calendar_key(c: Column | str) -> Column:
     """A date as the integer yyyyMMdd, e.g. 2017-11-13 gives 20171113."""
     c = _col(c)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
+# One field of a CSV record that ends with a comma: leading spaces, then a quoted
+# section with doubled quotes, or text up to the comma.
+_CSV_FIELD = r' *+((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+_CSV_QUOTED = r'^"((?:[^"]++|"")*+)"'
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record, however many: quotes removed, an empty
+    unquoted field as NULL."""
+
+    def value(field: Column) -> Column:
+        inner = F.regexp_replace(F.regexp_extract(field, _CSV_QUOTED, 1), '""', '"')
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1), value)

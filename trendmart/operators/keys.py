@@ -1,8 +1,7 @@
 """Dense surrogate keys: 1..N in ascending natural-key order.
 
-A plain ``row_number() OVER (ORDER BY ...)`` moves every member into one task,
-which is only acceptable for a checked, bounded number of members. Beyond
-that the members are range-partitioned on the natural key, so partition *i*
+A plain ``row_number() OVER (ORDER BY ...)`` moves every member into one task.
+Here the members are range-partitioned on the natural key, so partition *i*
 holds only keys smaller than those of partition *i + 1*; the tagged members
 are materialised once, each partition's size is counted (one row per
 partition), and a member's key is the number of members in earlier partitions
@@ -21,11 +20,6 @@ from pyspark.sql import functions as F
 from trendmart.session import materialize
 
 
-# Members numbered in one task when there are at most this many: a sort of a
-# million short keys fits one task's memory comfortably.
-SINGLE_TASK_MEMBERS = 1_000_000
-
-
 def dense_keys(
     members: DataFrame,
     order_cols: Sequence[str],
@@ -33,22 +27,16 @@ def dense_keys(
     scratch_path: str,
     partitions: int | None = None,
     start: int = 1,
-    single_task_limit: int = SINGLE_TASK_MEMBERS,
 ) -> DataFrame:
     """Number distinct ``members`` from ``start`` in ascending ``order_cols`` order.
 
     ``members`` must already be distinct on ``order_cols``. They are written
     once to ``scratch_path`` (a folder of the current run), so every later use
-    reads the same keys. Up to ``single_task_limit`` members (counted from the
-    written copy) are numbered by one ordinary window; more are numbered in
-    parallel over range partitions.
+    reads the same keys, and numbered in parallel over range partitions.
     """
     spark = members.sparkSession
     cols = list(order_cols)
     staged = materialize(members, f"{scratch_path}/members")
-    if staged.count() <= single_task_limit:
-        numbered = F.row_number().over(Window.orderBy(*cols)) + F.lit(start - 1)
-        return staged.withColumn(key_name, numbered.cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = materialize(
         staged.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()),

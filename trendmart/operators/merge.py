@@ -49,8 +49,8 @@ def fact_from_rollup(rollup: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
         .join(broadcast_if_small(dims["region_dim"]), "region")
         .join(broadcast_if_small(dims["channel_dim"]), "channel_title")
         .withColumn("publish_time_key", calendar_key("publish_time"))
-        .join(dims["video_dim"].drop("video_title"), "video_id")
     )
+    keyed = star_ops.fan_out_to_titles(keyed, dims["video_dim"].drop("video_title"), "video_key")
     return keyed.select(*VIDEO_FACT.columns)
 
 

@@ -111,3 +111,27 @@ def category_like_ratio(snapshots: DataFrame) -> DataFrame:
         .otherwise(F.col("likes").cast("double") / total.cast("double"))
         .alias("like_share"),
     )
+
+
+STAR_MEMBERS = {
+    "video": "video_id",
+    "category": "category_title",
+    "channel": "channel_title",
+    "region": "region",
+    "publish_date": "publish_time",
+}
+
+
+def star_rankings(natural_fact: DataFrame, k: int = 10) -> DataFrame:
+    """Per dimension and measure, the k members with the highest sum of per-video
+    peaks, from the fact in natural keys. A retitled video's fact rows repeat its
+    peaks, so taking the highest per video counts it once."""
+    measures = ("views", "likes", "dislikes")
+    members = F.array(
+        *[F.struct(F.lit(d).alias("dimension"), F.col(c).cast("string").alias("member")) for d, c in STAR_MEMBERS.items()]
+    )
+    rows = natural_fact.select("video_id", *measures, F.explode(members).alias("m")).select("m.*", "video_id", *measures)
+    sums = summed_peaks(rows, ["dimension", "member"], measures)
+    values = sums.unpivot(["dimension", "member"], list(measures), "measure", "value")
+    top = top_k_per_group(values, ["dimension", "measure"], "value", ["member"], k)
+    return top.select("dimension", "measure", "rank", "member", "value")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.fields import calendar_key
 from trendmart.operators.joins import broadcast_if_small
-from trendmart.operators.keys import SINGLE_TASK_MEMBERS, dense_keys
+from trendmart.operators.keys import dense_keys
 from trendmart.schemas import (
     CATEGORY_DIM,
     CHANNEL_DIM,
@@ -75,45 +75,56 @@ def date_dim_from_dates(dates: DataFrame) -> DataFrame:
 BOUNDED_DIMENSIONS = (CATEGORY_DIM.name, REGION_DIM.name)
 
 
-def number_members(members: DataFrame, name: str, scratch: str, bounded: bool = False) -> DataFrame:
+def number_members(members: DataFrame, name: str, scratch: str) -> DataFrame:
     """Dense keys for one dimension's distinct members, in published column order.
 
-    ``bounded`` says the members are known to be few (at most
-    ``keys.SINGLE_TASK_MEMBERS``); such members, and those of the dimensions
-    that come from a bounded catalogue, are numbered by one ordinary window.
+    Members of the dimensions that come from a bounded catalogue are numbered by
+    one ordinary window, all others over range partitions.
     """
     table = {t.name: t for t in STAR_TABLES}[name]
     key = table.primary_key[0]
     order = [c for c in table.columns if c != key]
-    if bounded or name in BOUNDED_DIMENSIONS:
+    if name in BOUNDED_DIMENSIONS:
         numbered = members.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         numbered = dense_keys(members, order, key, f"{scratch}/{name}_members")
     return numbered.select(*table.columns)
 
 
-def few_rows(df: DataFrame, limit: int = SINGLE_TASK_MEMBERS) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def keyed_dimensions(snapshots: DataFrame, scratch: str) -> dict[str, DataFrame]:
     """The five dimensions with dense keys, in their published column order.
 
-    ``scratch`` is a folder of the current run for the key computation. When
-    the snapshot rows themselves are few, no dimension can have more members,
-    so all are numbered by one window each.
+    ``scratch`` is a folder of the current run for the key computation.
     """
     members = dimension_members(snapshots)
-    bounded = few_rows(snapshots)
     out = {
-        t.name: number_members(members[t.name], t.name, scratch, bounded)
+        t.name: number_members(members[t.name], t.name, scratch)
         for t in (VIDEO_DIM, CHANNEL_DIM, CATEGORY_DIM, REGION_DIM)
     }
     out[DATE_DIM.name] = date_dim_from_dates(members[DATE_DIM.name])
     return out
 
 
+TITLES_PER_BLOCK = 500
+
+
+def fan_out_to_titles(groups: DataFrame, titles: DataFrame, title_col: str) -> DataFrame:
+    """Join rollup rows with every title of their ``video_id``.
+
+    An id that stands for many unrelated videos makes groups x titles rows from
+    little input, which adaptive execution can't see. Its titles are dealt into
+    blocks and its groups repeated for each, so that several tasks make the rows.
+    """
+    blocks = titles.groupBy("video_id").agg(F.ceil(F.count(F.lit(1)) / TITLES_PER_BLOCK).cast("int").alias("_blocks"))
+    blocks = broadcast_if_small(blocks.where("_blocks > 1"))
+    count = F.coalesce("_blocks", F.lit(1))
+    spread = groups.join(blocks, "video_id", "left").withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    dealt = titles.join(blocks, "video_id", "left").withColumn("_block", F.pmod(F.xxhash64(title_col), count).cast("int"))
+    return spread.drop("_blocks").join(dealt.drop("_blocks"), ["video_id", "_block"]).drop("_block")
+
+
 def video_fact(snapshots: DataFrame, dims: dict[str, DataFrame], title_match: bool = False) -> DataFrame:
     """The fact table keyed by the given (materialised) dimensions."""
     group = FACT_GROUP + (("title",) if title_match else ())
@@ -130,7 +141,7 @@ def video_fact(snapshots: DataFrame, dims: dict[str, DataFrame], title_match: bo
             videos.withColumnRenamed("video_title", "title"), ["video_id", "title"], "inner"
         )
     else:
-        fanned = with_small_keys.join(videos.drop("video_title"), "video_id", "inner")
+        fanned = fan_out_to_titles(with_small_keys, videos.drop("video_title"), "video_key")
     return fanned.select(*VIDEO_FACT.columns)
 
 
@@ -144,7 +155,7 @@ def natural_fact(snapshots: DataFrame, title_match: bool = False) -> DataFrame:
         return peak_groups(snapshots, FACT_GROUP + ("title",)).withColumnRenamed("title", "video_title")
     groups = peak_groups(snapshots, FACT_GROUP)
     titles = snapshots.select("video_id", F.col("title").alias("video_title")).distinct()
-    return groups.join(titles, "video_id", "inner")
+    return fan_out_to_titles(groups, titles, "video_title")
 
 
 def natural_fact_columns() -> list[str]:
@@ -199,7 +210,7 @@ def keyed_dimension(snapshots: DataFrame, name: str, scratch: str) -> DataFrame:
     members = dimension_members(snapshots)[name]
     if name == DATE_DIM.name:
         return date_dim_from_dates(members)
-    return number_members(members, name, scratch, few_rows(snapshots))
+    return number_members(members, name, scratch)
 
 
 def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch: str) -> DataFrame:
@@ -214,7 +225,7 @@ def extend_dimension(existing: DataFrame, members: DataFrame, name: str, scratch
     natural = [c for c in table.columns if c != key]
     top = existing.agg(F.max(key)).first()[0] or 0
     fresh = members.select(*natural).distinct().join(existing.select(*natural), natural, "left_anti")
-    if name in BOUNDED_DIMENSIONS or few_rows(fresh):
+    if name in BOUNDED_DIMENSIONS:
         numbered = fresh.withColumn(key, (F.row_number().over(Window.orderBy(*natural)) + F.lit(top)).cast("bigint"))
     else:
         numbered = dense_keys(fresh, natural, key, f"{scratch}/{name}_new_members", start=top + 1)

@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.operators.categories import resolvable_categories
@@ -193,56 +193,31 @@ def latest_vs_peak_views(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def region_overlap(snapshots: DataFrame, max_regions: int = 63) -> DataFrame:
+def region_overlap(snapshots: DataFrame) -> DataFrame:
     """Per pair of regions, the number of videos trending in both.
 
-    Each video's regions become one bit mask (a single combinable aggregate);
-    videos are then counted per distinct mask, of which there are at most 2^R
-    for R regions. Only those few masks are expanded into the region pairs they
-    contain, so no per-video pairs and no joins of large inputs are made. The
-    region list itself (one entry per feed) is read to the driver to build the
-    bit positions; more than ``max_regions`` regions is refused.
+    Videos are counted per set of regions they trend in; only these few distinct
+    sets are expanded into the pairs they contain, so no pairs are made per video.
     """
-    names = [r["region"] for r in snapshots.select("region").distinct().orderBy("region").limit(max_regions + 1).collect()]
-    if len(names) > max_regions:
-        raise ValueError(f"region_overlap supports at most {max_regions} regions")
-    catalogue = F.array(
-        *[F.struct(F.lit(1 << i).cast("bigint").alias("bit"), F.lit(n).alias("region")) for i, n in enumerate(names)]
-    )
-    bit = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(1 << i).cast("bigint"))])[
-        F.col("region")
-    ]
-
-    def pairs_of(mask):
-        present = F.filter(catalogue, lambda r: mask.bitwiseAND(r["bit"]) != 0)
-        return F.flatten(
-            F.transform(
-                present,
-                lambda a: F.transform(
-                    F.filter(present, lambda b: b["region"] > a["region"]),
-                    lambda b: F.struct(a["region"].alias("region_a"), b["region"].alias("region_b")),
-                ),
-            )
-        )
 
-    masks = (
-        snapshots.select("video_id", "region")
-        .distinct()
-        .groupBy("video_id")
-        .agg(F.bit_or(bit).alias("_mask"))
-        .groupBy("_mask")
-        .agg(F.count(F.lit(1)).alias("_videos"))
-    )
+    def pairs_of(regions: Column) -> Column:
+        def with_later(a: Column) -> Column:
+            later = F.filter(regions, lambda b: b > a)
+            return F.transform(later, lambda b: F.struct(a.alias("region_a"), b.alias("region_b")))
+
+        return F.explode(F.flatten(F.transform(regions, with_later))).alias("p")
+
     shared = (
-        masks.select(F.explode(pairs_of(F.col("_mask"))).alias("p"), "_videos")
+        snapshots.groupBy("video_id")
+        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
+        .groupBy("regions")
+        .agg(F.count(F.lit(1)).alias("_videos"))
+        .select(pairs_of(F.col("regions")), "_videos")
         .groupBy("p.region_a", "p.region_b")
         .agg(F.sum("_videos").cast("bigint").alias("shared_videos"))
     )
-    spark = snapshots.sparkSession
     every_pair = (
-        spark.range(1)
-        .select(F.explode(pairs_of(F.lit(-1).cast("bigint"))).alias("p"))
-        .select("p.region_a", "p.region_b")
+        snapshots.agg(F.collect_set("region").alias("regions")).select(pairs_of(F.col("regions"))).select("p.*")
     )
     return every_pair.join(shared, ["region_a", "region_b"], "left").fillna(0, ["shared_videos"])
 
@@ -310,3 +285,39 @@ def trending_list_churn(snapshots: DataFrame) -> DataFrame:
             F.when(F.col("_day_no") == 1, F.lit(None)).otherwise(F.coalesce("left", F.lit(0))).cast("bigint").alias("left"),
         )
     )
+
+
+def daily_view_gains(snapshots: DataFrame) -> DataFrame:
+    """Per region, category and trending day: views gained since each video's
+    previous listed day, and how many videos have such a day."""
+    keys = ["region", "category_title", "video_id"]
+    days = snapshots.groupBy(*keys, "trending_date").agg(F.max("views").alias("views"))
+    before = F.lag("views").over(Window.partitionBy(*keys).orderBy("trending_date"))
+    gains = days.withColumn("gain", F.col("views") - before).where("gain IS NOT NULL")
+    return gains.groupBy("region", "category_title", "trending_date").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("gain").cast("bigint").alias("views_gained")
+    )
+
+
+def channel_category_consistency(snapshots: DataFrame) -> DataFrame:
+    """Per channel: its videos, its most common category title (the smallest of
+    equals), and the share of its videos filed there."""
+    filed = snapshots.select("channel_title", "category_title", "video_id").distinct()
+    counts = filed.groupBy("channel_title", "category_title").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy("channel_title").agg(F.max("n").alias("main_videos"))
+    main = counts.join(main, "channel_title").where("n = main_videos").groupBy("channel_title", "main_videos")
+    videos = filed.select("channel_title", "video_id").distinct().groupBy("channel_title").agg(F.count(F.lit(1)).alias("videos"))
+    return videos.join(main.agg(F.min("category_title").alias("main_category")), "channel_title").select(
+        "channel_title", "videos", "main_category", "main_videos", (F.col("main_videos") / F.col("videos")).alias("share")
+    )
+
+
+def tag_reach_by_region(snapshots: DataFrame) -> DataFrame:
+    """Per region and tag: the videos that carry it and the sum of their peak
+    views, from rows with their ``tags`` text."""
+    tag = F.btrim(F.regexp_replace("tag", '"', ""), F.lit(" "))
+    rows = snapshots.where("tags <> '[none]'").select("region", "video_id", "views", F.explode(F.split("tags", r"\|")).alias("tag"))
+    peaks = rows.withColumn("tag", tag).where("tag <> ''").groupBy("region", "tag", "video_id").agg(F.max("views").alias("views"))
+    return peaks.groupBy("region", "tag").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").cast("bigint").alias("views")
+    )

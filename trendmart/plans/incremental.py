@@ -120,7 +120,7 @@ def natural_fact_of(state: DataFrame) -> DataFrame:
     """The fact in natural keys from a merged state."""
     rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
     members = state.where(F.col("kind") == "video").select("video_id", "video_title")
-    return rollup.join(members, "video_id").select(*NATURAL_FACT.fieldNames())
+    return star_ops.fan_out_to_titles(rollup, members, "video_title").select(*NATURAL_FACT.fieldNames())
 
 
 def run_daily_merges(spark: SparkSession, staged: DataFrame, state: DailyFactState) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.operators import cleanse, constraints, merge
+from trendmart.operators import cleanse, constraints, merge, ranking
 from trendmart.operators import star as star_ops
-from trendmart.schemas import CHANNEL_DIM, SNAPSHOT, SNAPSHOT_PARTITIONS, STAR_TABLES
+from trendmart.schemas import CHANNEL_DIM, COUNTERS, SNAPSHOT, SNAPSHOT_PARTITIONS, STAR_TABLES
 from trendmart.session import Markers, RunFolder, materialize, new_run
 from trendmart.sinks import csv as csv_sink
 from trendmart.sinks.warehouse import LOAD_ORDER, CatalogWarehouse, row_counts
@@ -82,13 +83,18 @@ def read_snapshot_table_pruned(
     return snapshot_table.read_snapshot_table(spark, name, region, year, month)
 
 
+def load_twice(spark: SparkSession, root: str, run: RunFolder, region: str) -> str:
+    """Load all regions, then one region from its rows of 2018 trending days only,
+    which replaces just the partitions that these rows touch."""
+    load_snapshots(spark, root, run)
+    return load_snapshots(spark, root, run, raw_filter=F.col("trending_date").startswith("18"), region=region)
+
+
 def overwrite_snapshot_partitions(spark: SparkSession, root: str, region: str = "US") -> DataFrame:
     """Load all regions, then reload one region from its rows of 2018 trending
     days only; report rows per partition afterwards."""
     run = new_run(spark, "overwrite_snapshot_partitions")
-    name = load_snapshots(spark, root, run)
-    load_snapshots(spark, root, run, raw_filter=F.col("trending_date").startswith("18"), region=region)
-    return snapshot_table.partition_counts(spark, name)
+    return snapshot_table.partition_counts(spark, load_twice(spark, root, run, region))
 
 
 def fold_in_rows(spark: SparkSession, name: str, rows: DataFrame, log: str, batch: str) -> DataFrame:
@@ -300,20 +306,91 @@ def staged_vs_direct_agreement(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows to snapshot table, star, staging and warehouse in one run;
-    rows left in each stage's target."""
-    run = new_run(spark, "run_full_refresh")
-    name = load_snapshots(spark, root, run)
-    snapshots = snapshot_table.read_snapshot_table(spark, name)
-    star = star_ops.build_star(snapshots, run.sub("star"))
-    stage_star(star, run.sub("staging"))
-    warehouse = CatalogWarehouse(spark, f"{run.database}_dw", run.sub("warehouse"))
-    loaded = load_staged(spark, run.sub("staging"), warehouse)
+def refresh_warehouse(
+    spark: SparkSession, root: str, target: RunFolder, raw_filter: Column | None = None
+) -> tuple[str, CatalogWarehouse]:
+    """Raw rows to snapshot table, star, staging and warehouse, all in ``target``;
+    the snapshot table's name and the warehouse.
+
+    The target may hold an earlier refresh, finished or stopped at any stage:
+    loaded partitions, staging folders and warehouse tables are replaced, and the
+    star is built in a folder of this attempt. Repeating a refresh on the same
+    rows gives the same tables.
+    """
+    name = load_snapshots(spark, root, target, raw_filter=raw_filter)
+    attempt = target.sub(f"attempts/{uuid.uuid4().hex[:12]}")
+    star = star_ops.build_star(snapshot_table.read_snapshot_table(spark, name), attempt)
+    stage_star(star, target.sub("staging"))
+    warehouse = CatalogWarehouse(spark, f"{target.database}_dw", target.sub("warehouse"))
+    load_staged(spark, target.sub("staging"), warehouse)
+    return name, warehouse
+
+
+def run_full_refresh(spark: SparkSession, root: str, target: RunFolder | None = None) -> DataFrame:
+    """The whole refresh in one run, into ``target`` or a fresh run folder; rows
+    left in each stage's target."""
+    name, warehouse = refresh_warehouse(spark, root, target or new_run(spark, "run_full_refresh"))
     snapshot_rows = spark.read.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("snapshot_table").alias("stage"), "row_count"
     )
-    return snapshot_rows.unionByName(loaded.withColumnRenamed("table_name", "stage"))
+    return snapshot_rows.unionByName(warehouse.row_counts().withColumnRenamed("table_name", "stage"))
+
+
+def natural_tables(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six star tables with natural keys in place of surrogate keys."""
+    keys = {
+        "video_dim": ["video_id", "video_title"], "channel_dim": ["channel_title"], "category_dim": ["category_title"],
+        "region_dim": ["region"], "date_dim": ["publish_time"],
+    }
+    return {n: star[n].select(*c) for n, c in keys.items()} | {"video_fact": star_ops.resolve_natural_keys(star)}
+
+
+def refresh_same_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh from the files of the first months, refresh again into the same
+    targets after all have landed, and report what each star table gained."""
+    run = new_run(spark, "refresh_same_warehouse")
+    early = F.col("ingested_at") < _instant(LATE_BATCH_CUTOFF)
+    _, warehouse = refresh_warehouse(spark, root, run, early)
+    first = natural_tables({n: warehouse.read(n) for n in LOAD_ORDER})
+    first = {n: materialize(df, run.sub(f"before/{n}")) for n, df in first.items()}
+    refresh_warehouse(spark, root, run)
+    second = natural_tables({n: warehouse.read(n) for n in LOAD_ORDER})
+    reports = []
+    for name in LOAD_ORDER:
+        columns = first[name].columns
+        measures = [*COUNTERS, "start_trending_date", "end_trending_date"] if name == "video_fact" else []
+        key = [c for c in columns if c not in measures]
+        old = first[name].select(*key, F.struct(F.lit(1), *measures).alias("old"))
+        new = second[name].select(*key, F.struct(F.lit(1), *measures).alias("new"))
+        both = F.col("old").isNotNull() & F.col("new").isNotNull()
+        reports.append(
+            old.join(new, key, "full").agg(
+                F.lit(name).alias("table_name"),
+                F.count("old").alias("rows_before"),
+                F.count("new").alias("rows_after"),
+                F.count_if(F.col("old").isNull()).alias("added"),
+                F.count_if(both & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+def star_from_snapshot_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star from a snapshot table that two earlier loads left behind,
+    without going back to the raw rows; the fact in natural keys."""
+    run = new_run(spark, "star_from_snapshot_table")
+    name = load_twice(spark, root, run, "US")
+    star = star_ops.build_star(snapshot_table.read_snapshot_table(spark, name), run.sub("star"))
+    return star_ops.resolve_natural_keys(star)
+
+
+def published_star_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star, then rank its members by views, likes and dislikes from
+    the warehouse tables alone."""
+    run = new_run(spark, "published_star_rankings")
+    warehouse = CatalogWarehouse(spark, f"{run.database}_dw", run.sub("warehouse"))
+    warehouse.publish(star_from_root(spark, root, run))
+    return ranking.star_rankings(star_ops.resolve_natural_keys({n: warehouse.read(n) for n in LOAD_ORDER}))
 
 
 # Incremental maintenance ----------------------------------------------------

@@ -183,3 +183,20 @@ def category_views_by_region_month(spark: SparkSession, root: str) -> DataFrame:
 def trending_list_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per region and listed day: videos listed, entering and leaving."""
     return videos.trending_list_churn(cleansed_snapshots(spark, root))
+
+
+def daily_view_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Views newly gained per region, category and trending day; the feed's
+    running counters can't be summed over days."""
+    return videos.daily_view_gains(cleansed_snapshots(spark, root))
+
+
+def channel_category_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the share of its videos filed under its most common category."""
+    return videos.channel_category_consistency(cleansed_snapshots(spark, root))
+
+
+def tag_reach_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Which tags draw the most interest in each region."""
+    rows = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root), keep=("tags",))
+    return videos.tag_reach_by_region(rows)

@@ -72,6 +72,12 @@ def new_run(spark: SparkSession, job: str) -> RunFolder:
     return RunFolder(path, database)
 
 
+def lasting_target(spark: SparkSession, path: str, database: str) -> RunFolder:
+    """A folder and catalog database that the same job uses again and again."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{path.rstrip('/')}/catalog'")
+    return RunFolder(path.rstrip("/"), database)
+
+
 def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write a DataFrame as Parquet to ``path`` (a folder of this run) and read it
     back, cutting the lineage so later stages never recompute it.

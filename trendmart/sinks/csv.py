@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmart.functions.fields import csv_fields
 from trendmart.operators.joins import broadcast_if_small
 
 CSV_OPTIONS = {
@@ -83,41 +84,34 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType) -
     return _restore_empty(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
 
 
-PART_FIELDS = 64
-
-
 def read_parts_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Bag union of every ``.csv`` part under ``folder``, each bound to the
-    column names of its own header: parts may order or omit columns
+    column names of its own header: parts may order, add or omit columns
     differently; absent columns are NULL and values are cast to ``schema``.
 
-    Parts are read in one pass as positional text fields; a part's first
-    record (the header) is found by its position in the part, which multi-line
-    CSV reads keep because a part is never split across tasks.
+    The first line of every part gives its names; the widest header decides how
+    many positional text fields the records are read with.
     """
-    positional = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(PART_FIELDS)])
-    raw = (
-        spark.read.options(**dict(READ_OPTIONS, header="false", enforceSchema="true", mode="PERMISSIVE"))
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .schema(positional)
-        .csv(folder.rstrip("/") + "/")
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.array(*[F.col(f"f{i}") for i in range(PART_FIELDS)]).alias("_fields"),
-        )
-    )
+    path = folder.rstrip("/") + "/"
+
+    def parts(reader):
+        return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+
+    part = F.col("_metadata.file_path").alias("_file")
+    lines = parts(spark.read).text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select(part, "value", F.monotonically_increasing_id().alias("_row"))
+    headers = lines.groupBy("_file").agg(csv_fields(F.min_by("value", "_row")).alias("_names"))
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    positional = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
+    options = dict(READ_OPTIONS, enforceSchema="true", mode="PERMISSIVE")
+    records = parts(spark.read.options(**options)).schema(positional).csv(path)
+    records = records.select(part, F.array(*positional.names).alias("_fields"))
     # One row per part file: a small side, broadcast after a size check.
-    first = broadcast_if_small(raw.groupBy("_file").agg(F.min("_row").alias("_header_row")))
-    headers = raw.join(first, "_file").where(F.col("_row") == F.col("_header_row"))
-    headers = broadcast_if_small(headers.select("_file", F.col("_fields").alias("_names")))
-    records = raw.join(first, "_file").where(F.col("_row") != F.col("_header_row"))
-    bound = records.join(headers, "_file")
+    bound = records.join(broadcast_if_small(headers), "_file")
 
     def field(f: T.StructField) -> F.Column:
         idx = F.array_position(F.col("_names"), F.lit(f.name)).cast("int")
-        value = F.when(idx > 0, F.element_at(F.col("_fields"), idx))
+        value = F.when(idx > 0, F.get(F.col("_fields"), idx - 1))
         value = F.when(value == EMPTY_MARKER, F.lit("")).otherwise(value)
         return value.cast(f.dataType).alias(f.name)
 

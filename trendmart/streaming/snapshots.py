@@ -12,17 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendmart.operators import cleanse
 from trendmart.operators.joins import broadcast_if_small
 from trendmart.schemas import RAW_SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS
-from trendmart.session import materialize
+from trendmart.session import Markers, materialize
 from trendmart.sources import feed_files
 
 EPOCH = "_batch"
@@ -67,11 +65,9 @@ class BatchTable:
         )
 
     def read(self, before: int | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(self.schema).parquet(self.path)
-            df.inputFiles()
-        except Exception:
+        if not Markers(self.spark, self.path).exists(""):  # nothing was written yet
             return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.path)
         return df if before is None else df.where(F.col(EPOCH) < before)
 
 
@@ -201,16 +197,14 @@ def current_stats(spark: SparkSession, table_path: str) -> DataFrame:
 # Daily volume with a cutoff ----------------------------------------------------
 
 DAY_CLOSE_DAYS = 4
-VOLUME_OUT = T.StructType(
+VOLUME = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("trending_date", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("videos", T.LongType()),
+        T.StructField("video_id", T.StringType()),
         T.StructField("late_rows", T.LongType()),
     ]
 )
-VOLUME_STATE = T.StructType([T.StructField("video_ids", T.ArrayType(T.StringType()))])
 
 
 def start_daily_volume_stream(
@@ -219,71 +213,36 @@ def start_daily_volume_stream(
     documents: DataFrame,
     table_path: str,
     checkpoint: str,
-    buckets: int = 16,
-    lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Distinct on-time videos and late rows per region and trending day.
 
     A row is on time when it was ingested before its trending day + 4 days,
-    00:00 UTC (the day closes three days after it ends). State per day holds the
-    day's distinct on-time video ids, split into ``buckets`` by a hash of the
-    id so that a busy day spreads over several keys; when the watermark on
-    ingestion time passes the day's close, the state is dropped. Late rows are
-    counted as they come and never enter the state.
+    00:00 UTC (the day closes three days after it ends). Each micro-batch leaves
+    one small row per region, day and on-time video, and one for late rows. A row
+    is judged by its own ingestion time alone, so neither the order in which files
+    arrive nor how they fall into batches changes the result.
     """
     rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents, keep=("ingested_at",))
     close = F.timestamp_seconds((F.unix_date(F.date_add("trending_date", DAY_CLOSE_DAYS)) * 86400).cast("bigint"))
-    marked = rows.select(
-        "region",
-        "trending_date",
-        F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int").alias("bucket"),
-        "video_id",
-        "ingested_at",
-        (F.col("ingested_at") < close).alias("on_time"),
-        (F.unix_seconds(close) * 1000).alias("close_ms"),
-    ).withWatermark("ingested_at", lateness)
-
-    def update(key, batches, state):
-        # Self-contained: Python workers need nothing but pandas.
-        region, day, bucket = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        ids = set(state.get[0]) if state.exists else set()
-        before = len(ids)
-        late = 0
-        close_ms = None
-        for pdf in batches:
-            on_time = pdf["on_time"].astype(bool)
-            ids.update(pdf.loc[on_time, "video_id"].tolist())
-            late += int((~on_time).sum())
-            close_ms = int(pdf["close_ms"].iloc[0])
-        if state.exists or len(ids) > before:
-            state.update((sorted(ids),))
-            state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            {"region": [region], "trending_date": [day], "bucket": [bucket], "videos": [len(ids)], "late_rows": [late]}
-        )
+    on_time = F.col("ingested_at") < close
+    table = BatchTable(spark, table_path, VOLUME)
 
-    counted = marked.groupBy("region", "trending_date", "bucket").applyInPandasWithState(
-        update, VOLUME_OUT, VOLUME_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    table = BatchTable(spark, table_path, VOLUME_OUT)
-    writer = counted.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    return _start(writer, checkpoint, trigger)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("region", "trending_date", F.when(on_time, F.col("video_id")).alias("video_id"))
+        table.write(counted.agg(F.count_if(~on_time).alias("late_rows")), batch_id)
+
+    return _start(rows.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per region and day: on-time distinct videos (latest count of every
-    bucket, summed) and late rows (all late counts, summed)."""
-    emitted = BatchTable(spark, table_path, VOLUME_OUT).read()
-    per_bucket = emitted.groupBy("region", "trending_date", "bucket").agg(
-        F.max("videos").alias("videos"), F.sum("late_rows").alias("late_rows")
-    )
-    return per_bucket.groupBy("region", "trending_date").agg(
-        F.sum("videos").cast("bigint").alias("videos"), F.sum("late_rows").cast("bigint").alias("late_rows")
+    """Per region and day: distinct on-time videos and late rows of all batches."""
+    return (
+        BatchTable(spark, table_path, VOLUME)
+        .read()
+        .groupBy("region", "trending_date")
+        .agg(F.count_distinct("video_id").alias("videos"), F.sum("late_rows").cast("bigint").alias("late_rows"))
     )
 
 
