@@ -17,9 +17,7 @@ from itertools import chain
 import numpy as np
 
 # Words remembered at once; the store starts afresh when it is full.
-REMEMBERED = 1_000_000
-# White space that a cut at every space would tear apart.
-_UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+REMEMBERED = 800_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -50,8 +48,13 @@ class WordwiseEncoder:
         """Ids of each text (unsigned 32-bit), in order; a null text has none."""
         if len(self.known) > REMEMBERED:
             self.known, self.parts, self.tails = {}, {}, {}
-        words = [self._words(text or "") for text in texts]
-        new = set(chain.from_iterable(w[1:] for w in words)) - self.known.keys()
+        words = [(text or "").split(" ") for text in texts]
+        new = set(chain.from_iterable(words)) - self.known.keys()
+        # White space at a word's edge shows that a cut at every space was wrong.
+        uneven = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
+        if uneven:
+            words = [w if uneven.isdisjoint(w) else _LONE_SPACE.split(t or "") for w, t in zip(words, texts)]
+            new = set(chain.from_iterable(w[1:] for w in words)) - self.known.keys()
         odd = []
         for word in new:
             if (ids := self._plain_word_ids(word)) is None:
@@ -61,13 +64,14 @@ class WordwiseEncoder:
         for word, e in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
             self.known[word[len(self.before) :]] = array("I", e.ids).tobytes()
         look = self.known.__getitem__
-        return [
+        out = [
             np.frombuffer(b"".join((self._first(w[0]), *map(look, w[1:]))), dtype=np.uint32)
             for w in words
         ]
-
-    def _words(self, text: str) -> list[str]:
-        return _LONE_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
+        for word in odd if uneven else ():  # such words must show up as new again
+            if word[-1:].isspace():
+                self.known.pop(word[len(self.before) :])
+        return out
 
     def _first(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
