@@ -49,12 +49,12 @@ class WordwiseEncoder:
         if len(self.known) > REMEMBERED:
             self.known, self.parts, self.tails = {}, {}, {}
         words = [(text or "").split(" ") for text in texts]
-        new = set(chain.from_iterable(words)) - self.known.keys()
+        new = set(chain.from_iterable(words)).difference(self.known)
         # White space at a word's edge shows that a cut at every space was wrong.
         uneven = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
         if uneven:
             words = [w if uneven.isdisjoint(w) else _LONE_SPACE.split(t or "") for w, t in zip(words, texts)]
-            new = set(chain.from_iterable(w[1:] for w in words)) - self.known.keys()
+            new = set(chain.from_iterable(w[1:] for w in words)).difference(self.known)
         odd = []
         for word in new:
             if (ids := self._plain_word_ids(word)) is None:
