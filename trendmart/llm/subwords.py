@@ -11,14 +11,33 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
 # Words remembered at once; the store starts afresh when it is full.
 REMEMBERED = 800_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Signs that both kinds of vocabulary keep together when they follow letters.
+_TAIL = ".,;:!?$&*%#"
+
+
+class _UnevenSpace(Exception):
+    """White space at a word's edge shows that a cut at every space was wrong."""
+
+
+class _Words(dict):
+    """Ids of words, worked out by ``encode`` when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _UnevenSpace
+        ids = self[word] = self.encode(word)
+        return ids
 
 
 class WordwiseEncoder:
@@ -36,7 +55,9 @@ class WordwiseEncoder:
         self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.before = " " if space_joins_word else ""
         self.space = self.bytes_as_letters.pre_tokenize_str(" ")[0][0] if space_joins_word else ""
-        self.known: dict[str, bytes] = {}
+        self.line_end = self._whole("\n")
+        self.known = _Words(self._word_ids)
+        self.firsts = _Words(self._whole)
         self.parts: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
@@ -46,43 +67,41 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text (unsigned 32-bit), in order; a null text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.parts, self.tails = {}, {}, {}
-        words = [(text or "").split(" ") for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
-        # White space at a word's edge shows that a cut at every space was wrong.
-        uneven = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
-        if uneven:
-            words = [w if uneven.isdisjoint(w) else _LONE_SPACE.split(t or "") for w, t in zip(words, texts)]
-            new = set(chain.from_iterable(w[1:] for w in words)).difference(self.known)
-        odd = []
-        for word in new:
-            if (ids := self._plain_word_ids(word)) is None:
-                odd.append(self.before + word)
-            else:
-                self.known[word] = ids
-        for word, e in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.known[word[len(self.before) :]] = array("I", e.ids).tobytes()
-        look = self.known.__getitem__
-        out = [
-            np.frombuffer(b"".join((self._first(w[0]), *map(look, w[1:]))), dtype=np.uint32)
-            for w in words
-        ]
-        for word in odd if uneven else ():  # such words must show up as new again
-            if word[-1:].isspace():
-                self.known.pop(word[len(self.before) :])
-        return out
-
-    def _first(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def _plain_word_ids(self, word: str) -> bytes | None:
-        """Ids of letters followed by stops or commas, the common case, straight
+        if len(self.known) + len(self.firsts) > REMEMBERED:
+            for store in (self.known, self.firsts, self.parts, self.tails):
+                store.clear()
+        return [np.frombuffer(self._text_ids(text) if text else b"", dtype=np.uint32) for text in texts]
+
+    def _text_ids(self, text: str) -> bytes:
+        first, *words = text.split(" ")
+        try:
+            return b"".join((self.firsts[first], *map(self.known.__getitem__, words)))
+        except _UnevenSpace:
+            first, *words = _LONE_SPACE.split(text)
+            last = [self._whole(self.before + words.pop())] if words else []  # may end in white space
+            return b"".join((self._whole(first), *map(self.known.__getitem__, words), *last))
+
+    def _whole(self, text: str) -> bytes:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a word that follows a space."""
+        if (ids := self._plain_word_ids(word, self.space)) is not None:
+            return ids
+        above, line_end, below = word.partition("\n")
+        if line_end and (ids := self._plain_word_ids(above, self.space)) is not None:
+            if (more := self._plain_word_ids(below, "")) is not None:
+                return ids + self.line_end + more
+        return self._whole(self.before + word)
+
+    def _plain_word_ids(self, word: str, space: str) -> bytes | None:
+        """Ids of letters followed by a run of signs, the common case, straight
         from the vocabulary's merges in two parts; None for any other word."""
-        letters = word.rstrip(".,")
+        letters = word.rstrip(_TAIL)
         if not letters.isalpha():
             return None
-        if (ids := self.parts.get(letters)) is None:
+        if (ids := self.parts.get(space + letters)) is None:
             mapped = letters
             if self.tokenizer.normalizer:
                 mapped = letters.lower() if letters.isascii() else self.tokenizer.normalizer.normalize_str(letters)
@@ -90,7 +109,7 @@ class WordwiseEncoder:
                     return None
             if not mapped.isascii():
                 ((mapped, _),) = self.bytes_as_letters.pre_tokenize_str(mapped)
-            ids = self.parts[letters] = self._merge(self.space + mapped)
+            ids = self.parts[space + letters] = self._merge(space + mapped)
         if tail := word[len(letters) :]:
             if tail not in self.tails:
                 self.tails[tail] = self._merge(tail)
