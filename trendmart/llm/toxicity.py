@@ -2,10 +2,12 @@
 
 The lexicon holds words that labelled toxic documents use and clean ones do not.
 Each distinct word of a text is looked up through the lexicon's trie by a
-Levenshtein automaton, which finds it also when misspelled. Every find is scored
-in its window of words: inside quotation marks it counts little, beside other
-finds it counts more. A logistic curve fitted on the labelled documents turns a
-document's finds into a score.
+Levenshtein automaton, which finds it also with one letter added, left out or
+replaced, or with two neighbours swapped. Words that clean documents use, such as
+"crown" beside "clown", are no misspellings. Every find is scored in its window of
+words: inside quotation marks it counts little, beside other finds it counts more.
+A logistic curve fitted on the labelled documents turns a document's finds into a
+score.
 
 Null and empty texts have no finds. Rows that repeat a doc_id are scored one by
 one. Without labels of both kinds the lexicon is empty and every score is the
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,99 +34,115 @@ QUOTED_WEIGHT = 0.1
 REMEMBERED = 600_000  # words looked up; the store starts afresh when it is full
 
 
-def learn_lexicon(labelled: DataFrame, max_terms: int = 5000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, float], set[str]]:
     """Words of (text, toxic) rows that lie in toxic rows only, or nearly so, with
     weights up to 1. A word weighs 1 if toxic rows spread at random would hold
     less than one such word in twenty corpora, and less the fewer its rows are:
-    one weak word says little, many of them in a text do."""
+    one weak word says little, many of them in a text do. Also the words that look
+    like a misspelled term but lie in clean rows too."""
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, rows = counts.get(1, 0), sum(counts.values())
     if not toxic or toxic == rows:
-        return {}
+        return {}, set()
     words = labelled.select(
         "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
     )
-    found = (
-        words.where(F.length("word") > 2)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
-        .where((F.col("toxic") >= 4) & (F.col("toxic") >= 0.95 * F.col("rows")))
-    )
+    used = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
+    used = staged(used, "toxic-words")
+    marks_toxic = F.col("toxic") >= 0.95 * F.col("rows")
+    found = used.where((F.length("word") > 2) & (F.col("toxic") >= 4) & marks_toxic)
     vocabulary = 50.0 * rows  # new words that the rows bring, roughly
     sure = math.log(20 * vocabulary) / math.log(rows / toxic)
     top = found.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
-    return {r["word"]: min(1.0, r["toxic"] / sure) for r in top}
+    terms = {r["word"]: min(1.0, r["toxic"] / sure) for r in top}
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            alike = [word for word in batch[0].to_pylist() if lexicon.weight(word)]
+            yield pa.RecordBatch.from_arrays([pa.array(alike, pa.string())], names=["word"])
+
+    # Words of a single clean row stay out, so that the curve is fitted on clean rows
+    # with a stray find, as rows without a label have them.
+    shared = used.where(~marks_toxic & (F.col("rows") - F.col("toxic") > 1))
+    ordinary = shared.select("word").mapInArrow(near, "word string")
+    return terms, {r["word"] for r in ordinary.collect()}
 
 
 class LevenshteinAutomaton:
-    """Accepts words within ``edits`` changes of ``word``. A state is the least
-    number of edits for each length of the word's beginning."""
+    """Accepts words within ``edits`` changes of ``word``; a swap of neighbours is
+    one change. A state is the least number of edits for each length of the word's
+    beginning, the same one letter earlier, and that letter."""
 
     def __init__(self, word: str, edits: int):
         self.word, self.edits = word, edits
 
-    def start(self) -> tuple[int, ...]:
-        return tuple(range(len(self.word) + 1))
+    def start(self) -> tuple[list[int], list[int], str]:
+        return list(range(len(self.word) + 1)), [], ""
 
-    def step(self, state: tuple[int, ...], letter: str) -> tuple[int, ...]:
-        new = [state[0] + 1]
+    def step(self, state: tuple[list[int], list[int], str], letter: str) -> tuple[list[int], list[int], str]:
+        now, before, last = state
+        new = [now[0] + 1]
         for i, own in enumerate(self.word):
-            new.append(min(new[i] + 1, state[i] + (own != letter), state[i + 1] + 1))
-        return tuple(new)
+            least = min(new[i] + 1, now[i] + (own != letter), now[i + 1] + 1)
+            if i and own == last and self.word[i - 1] == letter:
+                least = min(least, before[i - 1] + 1)
+            new.append(least)
+        return new, now, letter
 
-    def alive(self, state: tuple[int, ...]) -> bool:
-        return min(state) <= self.edits
+    def alive(self, state: tuple[list[int], list[int], str]) -> bool:
+        return min(state[0]) <= self.edits
+
+    def accepts(self, state: tuple[list[int], list[int], str]) -> bool:
+        return state[0][-1] <= self.edits
 
 
 class Lexicon:
-    """Terms in a trie, searched exactly or through an automaton."""
+    """Terms in a trie, searched exactly or through an automaton. ``ordinary``
+    words are no misspellings of them."""
 
-    def __init__(self, terms: dict[str, float]):
-        self.terms = terms
+    def __init__(self, terms: dict[str, float], ordinary: Collection[str] = ()):
+        self.terms, self.ordinary = terms, frozenset(ordinary)
         self.trie: dict = {}
         self.near: set[str] = set()
         for term in terms:
-            if self.edits(term):
-                node = self.trie
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = term
-                self.near |= {term, *self._one_less(term)}
+            node = self.trie
+            for letter in term:
+                node = node.setdefault(letter, {})
+            node[""] = term
+            self.near |= {term, *self._one_less(term)}
 
     @staticmethod
     def _one_less(word: str) -> set[str]:
         return {word[:i] + word[i + 1 :] for i in range(len(word))}
 
-    @staticmethod
-    def edits(word: str) -> int:
-        return int(len(word) >= 7)
-
     def weight(self, word: str) -> float:
         """A term's weight, half of it for a misspelled one, 0 for any other word."""
         if word in self.terms:
             return self.terms[word]
         # Words within one edit are equal once each has lost at most one letter.
-        if not self.edits(word) or (word not in self.near and self.near.isdisjoint(self._one_less(word))):
+        if word in self.ordinary or (word not in self.near and self.near.isdisjoint(self._one_less(word))):
             return 0.0
         automaton = LevenshteinAutomaton(word, 1)
         nodes = [(self.trie, automaton.start())]
+        most = 0.0
         while nodes:
             node, state = nodes.pop()
             for letter, below in node.items():
                 if not letter:
-                    if state[-1] <= 1:
-                        return self.terms[below] / 2
+                    if automaton.accepts(state):
+                        most = max(most, self.terms[below] / 2)
                 elif automaton.alive(new := automaton.step(state, letter)):
                     nodes.append((below, new))
-        return 0.0
+        return most
 
 
-def document_finds(docs: DataFrame, terms: dict[str, float]) -> DataFrame:
+def document_finds(docs: DataFrame, terms: dict[str, float], ordinary: Collection[str] = ()) -> DataFrame:
     """Per document of (doc_id, text): ``abuse``, its finds weighed in context,
     ``finds`` (how many) and ``words``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, ordinary)
         known: set[str] = set()
         weights: dict[str, float] = {}
 
@@ -179,8 +197,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     a hash of doc_id, which is also what bounds their broadcast."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     sample = staged(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled), "toxic-sample")
-    terms = learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id"))
-    finds = staged(document_finds(docs, terms), "toxic-finds")
+    terms, ordinary = learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id"))
+    finds = staged(document_finds(docs, terms, ordinary), "toxic-finds")
     own = finds.join(F.broadcast(sample), "doc_id").select("abuse", "words", "toxic").toPandas()
     strength, density = F.log1p("abuse"), F.log1p(100 * F.col("abuse") / F.greatest("words", F.lit(20)))
     y = own["toxic"].to_numpy(dtype=np.float64)
