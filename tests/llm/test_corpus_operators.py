@@ -136,6 +136,15 @@ def test_toxicity_finds_short_misspelled_terms_but_no_ordinary_words(spark):
     assert [r.finds for r in rows[90:]] == [1, 1, 1, 0, 0]
 
 
+def test_toxicity_finds_terms_with_digits_and_signs_for_letters(spark):
+    # The insults and their disguises are made up for the test.
+    texts = [f"you are a blorf and a vexnaked blorf {i}" if i % 3 == 0 else f"number {i} is a fine (b/orf) day" for i in range(90)]
+    more = ["it is a bl0rf", "it is a 'vexn@ked'!", "it is a $lorf", "it is a blorf/day", "it is a b/orf.", "it is a" + "-" * 99_999 + "day"]
+    labels = spark.createDataFrame([(i + 1, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(documents(spark, [*texts, *more]), labels).orderBy("doc_id").collect()
+    assert [r.finds for r in rows[90:]] == [1, 1, 1, 1, 0, 0]
+
+
 def test_personal_data_carries_labels_to_repeats(spark):
     # All personal data here is made up for the test.
     known = ["call +1 (017) 555-7713 now", "mail a.b@mail.example.com.", "at 10.0.0.1 or 300.0.0.1", "4111 1111 1111 1111"]

@@ -3,7 +3,7 @@
 The lexicon holds words that labelled toxic documents use and clean ones do not.
 Each distinct word of a text is looked up through the lexicon's trie by a
 Levenshtein automaton, which finds it also with one letter added, left out or
-replaced, or with two neighbours swapped. Words that clean documents use, such as
+replaced (also by a digit or sign), or with two neighbours swapped. Words that clean documents use, such as
 "crown" beside "clown", are no misspellings. Every find is scored in its window of
 words: inside quotation marks it counts little, beside other finds it counts more.
 A logistic curve fitted on the labelled documents turns a document's finds into a
@@ -28,12 +28,23 @@ from pyspark.sql import functions as F
 from trendmart.llm.staging import staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
+SIGNS_AT_ENDS = re.compile(r"^[\W_]+|(?<![\W_])[\W_]+$")
+# The same for Spark to split whole texts: spaces with the signs around them.
+BETWEEN_WORDS = r"(?U)(?<![\W_])[\W_&&\S]*+\s[\W_]*+"
 QUOTES = re.compile("[\"“”„«»]")
 WINDOW = 6  # words on either side of a find
 QUOTED_WEIGHT = 0.1
 REMEMBERED = 600_000  # words looked up; the store starts afresh when it is full
 
 
+def word_forms(word: str) -> set[str]:
+    """What is looked up of a word between spaces: its runs of letters, and all of
+    it but the signs at its ends, since a digit or sign can stand for a letter."""
+    word = word.lower()
+    runs = LETTERS.findall(word)
+    return {*runs, SIGNS_AT_ENDS.sub("", word)} if runs else set()
+
+
 def learn_lexicon(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, float], set[str]]:
     """Words of (text, toxic) rows that lie in toxic rows only, or nearly so, with
     weights up to 1. A word weighs 1 if toxic rows spread at random would hold
@@ -44,13 +55,14 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str,
     toxic, rows = counts.get(1, 0), sum(counts.values())
     if not toxic or toxic == rows:
         return {}, set()
-    words = labelled.select(
-        "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    )
+    text = F.lower("text")
+    whole = F.split(F.concat(F.lit(" "), text, F.lit(" ")), BETWEEN_WORDS)
+    forms = F.array_distinct(F.concat(F.split(text, r"[^\p{L}]+"), whole))
+    words = labelled.select("toxic", F.explode(forms).alias("word"))
     used = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
     used = staged(used, "toxic-words")
     marks_toxic = F.col("toxic") >= 0.95 * F.col("rows")
-    found = used.where((F.length("word") > 2) & (F.col("toxic") >= 4) & marks_toxic)
+    found = used.where(F.col("word").rlike(r"^\p{L}{3,}$") & (F.col("toxic") >= 4) & marks_toxic)
     vocabulary = 50.0 * rows  # new words that the rows bring, roughly
     sure = math.log(20 * vocabulary) / math.log(rows / toxic)
     top = found.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
@@ -164,7 +176,7 @@ def document_finds(docs: DataFrame, terms: dict[str, float], ordinary: Collectio
                 words = (text or "").split()
                 distinct = set(words)
                 for word in distinct - known:
-                    if weight := max(map(lexicon.weight, LETTERS.findall(word.lower())), default=0.0):
+                    if weight := max(map(lexicon.weight, word_forms(word)), default=0.0):
                         weights[word] = weight
                 known |= distinct
                 rows.append((*(abuse(words) if not distinct.isdisjoint(weights) else (0.0, 0)), len(words)))
