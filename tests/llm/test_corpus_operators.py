@@ -158,6 +158,15 @@ def test_personal_data_carries_labels_to_repeats(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()][:2] == ["call <phone> now", "mail <email>."]
 
 
+def test_personal_data_is_found_where_no_pattern_matches(spark):
+    # All personal data here is made up for the test.
+    known = ["call +1 (017) 555-7713 now", *["mail a.b@mail.example.com."] * 6, "at 10.0.0.1", "4111 1111 1111 1111", "order 12345678"]
+    texts = ["mail root@localhost today", "on 1.5.2021 and 2.5.2021", "at 300.0.0.1"]
+    rows = personal_data.find_personal_data(documents(spark, [*known * 30, *texts])).orderBy("doc_id").collect()
+    found = [[(s.kind, s.start, s.end, s.pattern) for s in r.spans] for r in rows]
+    assert found[300:] == [[("email", 5, 19, False)], [], []]
+
+
 def test_similar_documents_match_brute_force(spark):
     rng = np.random.default_rng(8)
     base = [[f"w{x}" for x in rng.integers(0, 3000, 60)] for _ in range(12)]

@@ -6,6 +6,8 @@ words with an at sign). Mentions next to each other share potentials, and so do
 distant ones with the same or similar content; loopy message passing carries the
 label of a certain mention to its less certain repeats, such as a phone number
 that is later written without its country code. Pattern finds stay as they are.
+Texts without any pattern find are labelled too: an address such as name@localhost
+is found there, while a number without a country code needs a repeat to tell.
 
 The field's weights are fitted to the pattern finds of the whole corpus, counted
 by kind of mention, so what reaches the driver is bounded by the number of kinds.
@@ -45,6 +47,11 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def octets(address: str) -> bool:
+    """Whether four numbers between dots can be an IP address."""
+    return all(int(part[-4:]) <= 255 and len(part.lstrip("0")) <= 3 for part in address.split("."))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by start, then kind."""
     if not _HINT.search(text):
@@ -60,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(int(part[-4:]) <= 255 and len(part.lstrip("0")) <= 3 for part in m[0].split(".")):
+        if octets(m[0]):
             spans.append((*m.span(), 1))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])
@@ -77,7 +84,7 @@ def _traits(mention: str) -> tuple[int, str]:
     digits = _NOT_DIGITS.sub("", mention)
     address = "@" in mention
     traits = (
-        address, mention.count(".") == 3 and len(digits) <= 12, mention[:1] == "+", len(digits) < 7,
+        address, bool(_IP.fullmatch(mention)) and octets(mention), mention[:1] == "+", len(digits) < 7,
         7 <= len(digits) <= 11, 12 <= len(digits) <= 19, 12 <= len(digits) <= 19 and luhn(digits),
     )
     key = mention.partition("@")[0].casefold() if address else digits[-7:]
@@ -161,6 +168,9 @@ class Field:
         own = bits @ self.own[:TRAITS] + self.own[TRAITS]
         fixed = np.flatnonzero(m.labels >= 0)
         own[m.labels < 0, OTHER] += CAUTION
+        # Only an email address has an at sign, however few digits a number has.
+        address = bits[:, 0] == 1
+        own[address, 1:OTHER] = own[~address, 0] = -1e3
         own[fixed] = -1e3
         own[fixed, m.labels[fixed]] = 0
         n = len(own)
@@ -206,7 +216,7 @@ def all_spans(text: str, field: Field) -> list[tuple[int, int, int, bool]]:
     """Pattern finds (marked True) and what the field adds, by start, then kind."""
     found = pattern_spans(text)
     spans = [(*span, True) for span in found]
-    if found:
+    if _HINT.search(text):
         m = Mentions(text, found)
         if (m.labels < 0).any():
             for (start, end, kind), label in zip(m.spans, field.label(m).tolist()):
