@@ -65,6 +65,12 @@ def test_heavy_hitters_against_exact_counts(spark):
     assert math.isclose(out["hot"], 3000, abs_tol=0.002 * n)
 
 
+def test_heavy_hitters_keep_the_type_of_their_column(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 60, 7).otherwise(F.col("id")).alias("n"))
+    assert [tuple(r) for r in sketches.heavy_hitters(df, "n").collect()] == [(7, 60)]
+    assert sketches.heavy_hitters(df.limit(0), "n").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_heavy_hitter_channels_on_cleansed_rows(spark, folder):
     snaps = reports.cleansed_snapshots(spark, tables_dir(folder))

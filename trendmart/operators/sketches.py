@@ -1,23 +1,17 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates. Heavy hitters use mergeable Misra-Gries summaries:
-each partition summarises its rows in one pass with at most ``k`` counters
-(under-counting any value by at most n_p / (k + 1)); summaries are then merged
-by key, which keeps the total error at most n / (k + 1).
+All use Spark's built-in aggregates: HyperLogLog++, Greenwald-Khanna and the
+frequent-items sketch behind ``approx_top_k``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.ranking import video_peaks
-from trendmart.session import ensure_checkpoint_dir
 
 
 def approx_distinct_videos(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,60 +44,21 @@ def approx_peak_view_quantiles(snapshots: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per partition, a Misra-Gries summary of ``column`` (value, count) plus
-    one row carrying the partition's row count. One pass, O(k) memory per task.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so that Python workers need nothing but pandas.
-        counters: dict = {}
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            # Merge the batch's exact counts, then keep the k largest counters
-            # minus the (k + 1)-th largest value (a Misra-Gries merge).
-            for value, n in values.value_counts(dropna=False).items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        out = pd.DataFrame(
-            {
-                "value": [None if pd.isna(v) else v for v in counters],
-                "is_null": [bool(pd.isna(v)) for v in counters],
-                "count": list(counters.values()),
-                "partition_rows": [0] * len(counters),
-            }
-        )
-        total = pd.DataFrame({"value": [None], "is_null": [False], "count": [0], "partition_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return df.select(column).mapInPandas(
-        summarise, "value string, is_null boolean, count long, partition_rows long"
-    )
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Values of ``column`` holding at least about ``share`` of all rows.
 
-    With k = ceil(1 / error) counters per partition, every estimate
-    under-counts by at most ``error`` x n. A value is listed when its estimate
-    reaches (share - error / 2) x n, so every value at or above
-    (share + error / 2) x n is listed and none below (share - error / 2) x n.
-    ``rows`` is the estimate (a lower bound within ``error`` x n).
+    ``rows`` is an estimate within ``error`` / 2 x n. A value is listed when its
+    estimate reaches (share - error / 2) x n, so every value at or above
+    ``share`` x n is listed and none below (share - error) x n.
     """
-    k = math.ceil(1 / error - 1e-9)
-    ensure_checkpoint_dir(df.sparkSession)
-    # The one pass over the data; the summaries (at most k + 1 rows per
-    # partition) are checkpointed so the threshold and the listing reuse them.
-    summaries = misra_gries(df, column, k).checkpoint(eager=True)
-    n = summaries.agg(F.sum("partition_rows")).first()[0] or 0
-    threshold = (share - error / 2) * n
+    # So many values at most can hold (share - error) x n rows each.
+    k = math.ceil(1 / (share - error))
+    # The sketch's error is at most 3.5 x n / (values tracked).
+    tracked = max(k, math.ceil(7 / error))
+    top = F.expr(f"approx_top_k(_value, {k}, {tracked})")
+    found = df.select(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), top.alias("_top"))
     return (
-        summaries.groupBy("value", "is_null")
-        .agg(F.sum("count").alias("rows"))
-        .where((F.col("rows") > 0) & (F.col("rows") >= F.lit(threshold)))
-        .select(F.col("value").alias(column), F.col("rows").cast("bigint").alias("rows"))
+        found.select("_n", F.inline("_top"))
+        .where(F.col("count") >= (share - error / 2) * F.col("_n"))
+        .select(F.col("item").alias(column), F.col("count").alias("rows"))
     )
