@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from trendmart.llm import (
     embedding_dedup,
+    hard_negatives,
     line_dedup,
+    manifest,
+    merge_codec,
     ngram_join,
     packing,
     personal_data,
@@ -132,3 +135,49 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose sets of four-word shingles are at least 85 percent alike."""
     return ngram_join.similar_documents(_table(spark, root, "documents"), words=4, percent=85)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a copy of the table in
+    which every seventh document, by a checksum of its id, has one character more
+    in its ``n_chars``."""
+    docs = _table(spark, root, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    before, after = ("doc_id", "source", "lang"), ("text",)
+    leaf = manifest.row_digest(*before, "n_chars", *after)
+    copied = F.when(altered, manifest.row_digest(*before, F.col("n_chars") + 1, *after))
+    proofs = manifest.prove_rows(docs.select("doc_id", "lang", leaf.alias("leaf"), copied.alias("copied")), "doc_id", "lang")
+    proofs = proofs.withColumn("copied", F.coalesce("copied", "leaf"))
+
+    def text(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return proofs.withColumn("folded_root", manifest.folded_root("copied")).select(
+        "doc_id",
+        *[text(c).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(text("proof"), 256).alias("proof_sha256"),
+        text("folded_root").alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def word_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode the corpus to the ids of a vocabulary of lower-case words and decode
+    them again."""
+    vocabulary = _vocabulary("word_bpe_49k.json")
+    encoded = merge_codec.encode_words(_table(spark, root, "documents"), vocabulary)
+    return merge_codec.decode_words(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. Every seventh row is given the
+    next of the ten labels, so that close rows of other labels exist."""
+    vectors = _table(spark, root, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    )
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
