@@ -181,7 +181,8 @@ def prove_rows(rows: DataFrame, key: str, branch: str, arity: int = 2) -> DataFr
     """A proof for every row of (key, branch, leaf and other columns), ``leaf``
     being its digest: the row with ``subroot`` (its branch's last node), ``root``,
     ``proof`` (its siblings' digests, leaf to root), and the ``places`` (rank and
-    number of nodes, in the branch and among branches) that folding needs."""
+    number of nodes, in the branch and among branches) that folding needs. Columns of
+    these names are replaced."""
     named = F.coalesce(F.concat(F.lit("="), F.col(branch).cast("string")), F.lit("-"))  # keeps the order, nulls first
     given = F.struct(*[F.col(c) for c in rows.columns]).alias("row")
     leaves = _ranked(rows.select(named.alias("tree"), F.col(key).alias("key"), F.col("leaf").alias("digest"), given), "key", "digest")
@@ -195,7 +196,7 @@ def prove_rows(rows: DataFrame, key: str, branch: str, arity: int = 2) -> DataFr
     )
     paths = branches.paths(leaves.select("tree", "rank", "total", "row"))
     return paths.join(staged(tops, "manifest-branches"), "tree").select(
-        "row.*", "subroot", "root", F.concat("path", "rest").alias("proof"),
+        *[F.col("row")[c].alias(c) for c in rows.columns if c not in ("subroot", "root", "proof", "places")], "subroot", "root", F.concat("path", "rest").alias("proof"),
         F.array(F.struct("rank", "total"), "place").alias("places"),
     )
 
