@@ -321,3 +321,25 @@ def tag_reach_by_region(snapshots: DataFrame) -> DataFrame:
     return peaks.groupBy("region", "tag").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("views").cast("bigint").alias("views")
     )
+
+
+def video_title_history(snapshots: DataFrame) -> DataFrame:
+    """Each video's titles per region as dated periods without gaps or overlaps.
+
+    The title of a day is the smallest of that day's rows. A period lasts until the
+    day before the next listed day with another title; the last one is open. A title
+    that returns starts a new period. Days are aggregated before the windows, so a
+    window holds one row per listed day, whatever was delivered.
+    """
+    listed = Window.partitionBy("video_id", "region").orderBy("trending_date")
+    days = snapshots.groupBy("video_id", "region", "trending_date").agg(F.min("title").alias("title"))
+    starts = days.withColumn("_before", F.lag("title").over(listed)).where(~F.col("title").eqNullSafe(F.col("_before")))
+    following = F.lead("trending_date").over(listed)
+    return starts.select(
+        "video_id",
+        "region",
+        "title",
+        F.col("trending_date").alias("valid_from"),
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )

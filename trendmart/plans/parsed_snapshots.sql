@@ -12,5 +12,5 @@ SELECT video_id, region, ingested_at AT TIME ZONE 'UTC' AS ingested_at, source_f
                       AS DATE) END AS publish_date,
        CASE WHEN regexp_full_match(trending_date, '\d{2}\.\d{2}\.\d{2}')
             THEN CAST(try_strptime('20' || trending_date, '%Y.%d.%m') AS DATE) END AS trending_day,
-       views, likes, dislikes, comment_count
+       views, likes, dislikes, comment_count, tags
 FROM trending_rows

@@ -200,3 +200,8 @@ def tag_reach_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Which tags draw the most interest in each region."""
     rows = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root), keep=("tags",))
     return videos.tag_reach_by_region(rows)
+
+
+def video_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's titles per region with the days on which they were valid."""
+    return videos.video_title_history(cleansed_snapshots(spark, root))
