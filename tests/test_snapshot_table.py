@@ -66,3 +66,15 @@ def test_folding_the_same_batch_twice_changes_nothing(spark):
     second = refresh.fold_in_rows(spark, name, late, run.sub("folds"), "late")
     assert _counts(spark, name) == after_first
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_folding_reads_only_the_touched_partitions(spark):
+    run = new_run(spark, "test_fold_pruned")
+    name = refresh.load_snapshots(spark, tables_dir("odd"), run)
+    touched = spark.createDataFrame([("US", 2018, 1), ("CA", 2017, 12)], "region string, year int, month int")
+    rows = refresh.snapshot_rows_in(spark, name, touched)
+    assert {f.rsplit("/", 4)[1] + "/" + "/".join(f.rsplit("/", 4)[2:4]) for f in rows.inputFiles()} == {
+        "region=US/year=2018/month=1", "region=CA/year=2017/month=12",
+    }
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "(region#" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendmart.operators import cleanse, constraints, merge, ranking
 from trendmart.operators import star as star_ops
 from trendmart.schemas import CHANNEL_DIM, COUNTERS, SNAPSHOT, SNAPSHOT_PARTITIONS, STAR_TABLES
-from trendmart.session import Markers, RunFolder, materialize, new_run
+from trendmart.session import RunFolder, Steps, materialize, new_run
 from trendmart.sinks import csv as csv_sink
 from trendmart.sinks.warehouse import LOAD_ORDER, CatalogWarehouse, row_counts
 from trendmart.sources import snapshot_table, tables
@@ -99,30 +99,26 @@ def overwrite_snapshot_partitions(spark: SparkSession, root: str, region: str =
 
 def fold_in_rows(spark: SparkSession, name: str, rows: DataFrame, log: str, batch: str) -> DataFrame:
     """Add cleansed ``rows`` (one batch, named ``batch``) to the snapshot table,
-    rewriting only the partitions they touch; returns those partitions.
-
-    The touched partitions' current rows plus the new rows are written to an
-    attempt folder under ``log`` first (a table cannot be overwritten while it
-    is read); a ``ready`` marker then records that folder, the partitions are
-    replaced from it, and a ``done`` marker follows. Folding the same batch
-    again is therefore safe: after ``done`` it changes nothing, after
-    ``ready`` it only repeats the replacement from the recorded rows.
+    reading and rewriting only the partitions they touch; returns those partitions.
+
+    Steps are recorded under ``log``, so folding the same batch again is safe: it
+    changes nothing once done, and finishes a replacement that was stopped.
     """
-    markers = Markers(spark, f"{log}/{batch}")
-    if markers.exists("_done"):
-        return spark.read.parquet(markers.read("_done"))
-    if markers.exists("_ready"):
-        attempt = markers.read("_ready")
-    else:
-        attempt = f"{log}/{batch}/attempt-{uuid.uuid4().hex[:8]}"
-        new = materialize(rows.select(*SNAPSHOT.fieldNames()), f"{attempt}/new_rows")
-        touched = materialize(new.select(*SNAPSHOT_PARTITIONS).distinct(), f"{attempt}/touched")
-        current = spark.read.table(name).join(F.broadcast(touched), list(SNAPSHOT_PARTITIONS), "left_semi")
-        materialize(current.select(*SNAPSHOT.fieldNames()).unionByName(new), f"{attempt}/merged")
-        markers.write("_ready", attempt)
-    snapshot_table.overwrite_partitions(spark.read.parquet(f"{attempt}/merged"), name)
-    markers.write("_done", f"{attempt}/touched")
-    return spark.read.parquet(f"{attempt}/touched")
+    steps = Steps(spark, f"{log}/{batch}")
+    new = steps.record("new_rows", lambda: rows.select(*SNAPSHOT.fieldNames()))
+    touched = steps.record("touched", lambda: new.select(*SNAPSHOT_PARTITIONS).distinct())
+    steps.replace(
+        "merged",
+        lambda: snapshot_rows_in(spark, name, touched).unionByName(new),
+        lambda merged: snapshot_table.overwrite_partitions(merged, name),
+    )
+    return touched
+
+
+def snapshot_rows_in(spark: SparkSession, name: str, touched: DataFrame) -> DataFrame:
+    """The snapshot table's rows in the given partitions."""
+    partitions = snapshot_table.partitions_of(touched)
+    return snapshot_table.read_snapshot_table(spark, name).where(snapshot_table.in_partitions(partitions))
 
 
 def late_row_partition_reload(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,34 @@ class Markers:
         if not fs.exists(path):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
+
+class Steps:
+    """Steps of a job that replaces tables, each of which can be repeated.
+
+    A table can't be replaced while it is read, and a stop in the middle of a
+    replacement may leave it half done. Each step therefore writes its new rows to a
+    folder of its own first and records that folder. A job repeated with the same
+    ``folder`` skips finished steps, replaces from the recorded rows where it had
+    come that far, and computes only what was never recorded.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def record(self, step: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a step, worked out and written the first time only."""
+        markers = Markers(self.spark, f"{self.folder}/{step}")
+        if not markers.exists("_ready"):
+            attempt = f"{self.folder}/{step}/attempt-{uuid.uuid4().hex[:8]}"
+            materialize(rows(), attempt)
+            markers.write("_ready", attempt)
+        return self.spark.read.parquet(markers.read("_ready"))
+
+    def replace(self, step: str, rows: Callable[[], DataFrame], write: Callable[[DataFrame], None]) -> None:
+        """Record the rows of a step and hand them to ``write``, unless that is done."""
+        markers = Markers(self.spark, f"{self.folder}/{step}")
+        if not markers.exists("_done"):
+            write(self.record(step, rows))
+            markers.write("_done")

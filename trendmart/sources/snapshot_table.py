@@ -9,7 +9,11 @@ rerun of the same load gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS, ddl
@@ -39,6 +43,34 @@ def overwrite_partitions(rows: DataFrame, name: str) -> None:
     )
 
 
+def partitions_of(rows: DataFrame) -> list[tuple[str, int, int]]:
+    """The partitions that rows belong to; there are few, so they come to the driver."""
+    return sorted(map(tuple, rows.select(*SNAPSHOT_PARTITIONS).distinct().collect()))
+
+
+def in_partitions(partitions: Iterable[tuple[str, int, int]]) -> Column:
+    """A condition on the partition columns alone, made of literals, so that a scan
+    lists and reads only these partitions."""
+    months = defaultdict(list)
+    for region, year, month in partitions:
+        months[region].append(year * 100 + month)
+    parts = [(F.col("region") == r) & (F.col("year") * 100 + F.col("month")).isin(m) for r, m in sorted(months.items())]
+    return reduce(Column.__or__, parts, F.lit(False))
+
+
+def replace_partitions(rows: DataFrame, name: str, partitions: Iterable[tuple[str, int, int]]) -> None:
+    """Make ``rows`` the whole content of the given partitions; those without rows
+    are emptied."""
+    overwrite_partitions(rows, name)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in SNAPSHOT if f.name not in SNAPSHOT_PARTITIONS)
+    for region, year, month in sorted(set(partitions) - set(partitions_of(rows))):
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE {name} PARTITION (region = :region, year = {year}, month = {month}) "
+            f"SELECT {nothing} WHERE false",
+            {"region": region},
+        )
+
+
 def read_snapshot_table(
     spark: SparkSession,
     name: str,
