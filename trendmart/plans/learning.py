@@ -1,11 +1,14 @@
-"""Learning jobs over the landed feed: category from text, trend length."""
+"""Learning jobs over the landed feed: category from text, trend length, next day's views."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmart.models import category_text, trend_length
+from trendmart.models import category_text, next_day_views, trend_length
 from trendmart.operators import cleanse
+from trendmart.session import materialize, new_run
 from trendmart.sources import tables
 
 
@@ -25,3 +28,16 @@ def trend_length_model(spark: SparkSession, root: str) -> DataFrame:
     data = trend_length.examples(snapshots)
     model = trend_length.train(data)
     return trend_length.predict(model, data)
+
+
+def next_day_views_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each listed video's views from what was known the day before. The
+    error on held-out videos is logged and kept beside the forecasts, together with
+    that of expecting no change."""
+    run = new_run(spark, "next_day_views_forecast")
+    snapshots = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root))
+    data = materialize(next_day_views.examples(snapshots), run.sub("examples"))
+    forecasts = materialize(next_day_views.forecast(data), run.sub("forecasts"))
+    errors = materialize(next_day_views.held_out_errors(forecasts), run.sub("held_out_errors"))
+    logging.getLogger(__name__).info("held-out videos: %s", errors.first().asDict())
+    return forecasts
