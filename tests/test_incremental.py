@@ -1,51 +1,69 @@
-"""Day-by-day fact merges: resumable, idempotent, equal to a full rebuild."""
+"""Day-by-day fact merges on one target: stopped, repeated, and with late rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from sql_checks import tables_dir
 
+from trendmart.operators import cleanse
 from trendmart.operators import star as star_ops
-from trendmart.plans.incremental import DailyFactState, run_daily_merges
-from trendmart.schemas import NATURAL_FACT, SNAPSHOT
+from trendmart.plans.incremental import DailyFact, merge_days
+from trendmart.schemas import NATURAL_FACT
+from trendmart.sources import tables
 
-D = dt.date
+DAYS = ["17.14.11", "17.15.11", "17.16.11", "17.17.11", "17.18.11", "17.19.11"]
 
-# Made-up cleansed rows: a retitle on a later day, a repeated row, a counter
-# that falls, and a second region.
-ROWS = [
-    ("a", "Alpha", "Ch1", "Music", D(2017, 11, 13), D(2017, 11, 14), 100, 10, 1, 5, "US", 2017, 11),
-    ("a", "Alpha", "Ch1", "Music", D(2017, 11, 13), D(2017, 11, 15), 250, 8, 2, 7, "US", 2017, 11),
-    ("a", "Alpha v2", "Ch1", "Music", D(2017, 11, 13), D(2017, 11, 16), 300, 9, 2, 6, "US", 2017, 11),
-    ("a", "Alpha", "Ch1", "Music", D(2017, 11, 13), D(2017, 11, 15), 250, 8, 2, 7, "CA", 2017, 11),
-    ("a", "Alpha", "Ch1", "Music", D(2017, 11, 13), D(2017, 11, 15), 250, 8, 2, 7, "CA", 2017, 11),
-    ("b", "Beta", "Ch2", "Comedy", D(2017, 12, 31), D(2018, 1, 2), 50, 5, 0, 1, "US", 2017, 12),
-]
 
-
-def _bag(df):
+def bag(df):
     return Counter(tuple(r[c] for c in NATURAL_FACT.fieldNames()) for r in df.collect())
 
 
-def test_resume_after_stop_equals_full_rebuild(spark, tmp_path):
-    rows = spark.createDataFrame(ROWS, SNAPSHOT)
-    staged_path = str(tmp_path / "staged")
-    rows.write.partitionBy("trending_date").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    expected = _bag(star_ops.natural_fact(rows).select(*NATURAL_FACT.fieldNames()))
-
-    state = DailyFactState(spark, str(tmp_path / "state"), compact_every=2)
-    # A run stopped after the first two days.
-    first = staged.where(F.col("trending_date") <= F.lit(D(2017, 11, 15)))
-    run_daily_merges(spark, first, state)
-    assert state.finished_days() == [D(2017, 11, 14), D(2017, 11, 15)]
-    resumed = run_daily_merges(spark, staged, state)
-    assert state.finished_days() == [D(2017, 11, 14), D(2017, 11, 15), D(2017, 11, 16), D(2018, 1, 2)]
-    assert state.base_day() == D(2018, 1, 2)
-    assert _bag(resumed) == expected
-    # Rerunning finished days changes nothing.
-    assert _bag(run_daily_merges(spark, staged, state)) == expected
-    titles = {r["video_title"] for r in resumed.where(F.col("video_id") == "a").collect()}
-    assert titles == {"Alpha", "Alpha v2"}
+def test_stops_repeats_and_late_rows(spark, tmp_path, monkeypatch):
+    root, folder = tables_dir("odd"), str(tmp_path)
+    docs = tables.category_documents(spark, root)
+    raw = tables.raw_snapshots(spark, root).where(F.col("trending_date").isin([*DAYS, "n/a"]) | F.col("trending_date").isNull())
+    first_day = F.col("trending_date") == DAYS[0]
+    late = first_day & (F.xxhash64("video_id") % 2 == 0)  # these rows of the first day arrive later
+    fact = DailyFact(spark, folder)
+
+    def whole(rows):
+        return bag(star_ops.natural_fact(cleanse.cleanse(rows, docs)).select(*NATURAL_FACT.fieldNames()))
+
+    merge_day = DailyFact.merge_day
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        calls = []
+
+        def stopping(self, rows, delivered):
+            calls.append(delivered)
+            merge_day(self, rows, delivered)
+            if len(calls) == 3:
+                raise KeyboardInterrupt  # the third day is merged, its members are not added
+
+        patch.setattr(DailyFact, "merge_day", stopping)
+        merge_days(raw.where(~F.coalesce(late, F.lit(False))), docs, folder)
+    assert len(fact.delivered()) == 3
+    keys = set(map(tuple, fact.members().collect()))
+
+    early = raw.where(~F.coalesce(late, F.lit(False)))
+    assert merge_days(early, docs, folder) == [dt.date(2017, 11, d) for d in (17, 18, 19)]
+    assert bag(fact.natural_fact()) == whole(early)
+    assert merge_days(early, docs, folder) == []
+    assert merge_days(raw, docs, folder) == [dt.date(2017, 11, 14)]
+    assert bag(fact.natural_fact()) == whole(raw) != whole(early)
+
+    members = fact.members().collect()
+    assert keys and keys <= set(map(tuple, members))  # keys given before the stop are kept
+    assert len({(m.dimension, m.key) for m in members}) == len({m[:3] for m in members}) == len(members)
+    expected = star_ops.dimension_members(cleanse.cleanse(raw, docs))
+    assert Counter(m.dimension for m in members) == {name: df.count() for name, df in expected.items()}
+
+
+def test_no_rows(spark, tmp_path):
+    root = tables_dir("odd")
+    none = tables.raw_snapshots(spark, root).where("video_id = ''")
+    assert merge_days(none, tables.category_documents(spark, root), str(tmp_path)) == []
+    assert DailyFact(spark, str(tmp_path)).natural_fact().collect() == []

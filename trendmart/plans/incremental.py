@@ -1,146 +1,134 @@
-"""Incremental fact maintenance: fold trending days into the fact one at a time.
-
-The state is kept merge-on-read:
-
-* every trending day writes one *delta* — the rollup of that day's rows per
-  natural group (each counter's maximum, first and last trending day) and the
-  day's video members (video id and title pairs) — and then a marker; work per
-  day is proportional to that day's rows, never to the whole history;
-* every ``compact_every`` days the latest base and the deltas since are merged
-  into a new *base* version.
-
-The current state is the latest base merged with the deltas after it. Maxima,
-minima and distinct members merge exactly and idempotently, so a rerun of a
-finished day (skipped, or rewritten to the same delta) changes nothing, a
-restarted job resumes from the first unfinished day, and the state after the
-last day equals a full rebuild. The fact in natural keys is the merged rollup
-fanned out over the video members (every title of a video id carries the id's
-whole history).
+"""Building the fact one trending day at a time, on tables that last.
+
+Two Parquet tables lie in the target folder:
+
+* ``daily_rollups``, with one partition per trending day: that day's counters per
+  natural group and title, and how many raw rows the day had been delivered with;
+* ``members``: every dimension member with its surrogate key. Rows are only added,
+  so a key never changes.
+
+A day is cleansed, rolled up and replaced as a whole, and its new members are added.
+Days whose raw rows are all in the table are skipped, so that a repeated run changes
+nothing, a stopped one goes on with the first day missing, and a day that receives
+late rows is merged anew. Maxima and minima of days are those of all rows, so the
+fact is one aggregation over the daily rollups.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendmart.functions.fields import calendar_key, parse_trending_day
 from trendmart.operators import cleanse
 from trendmart.operators import star as star_ops
 from trendmart.operators.merge import regroup_rollups
 from trendmart.schemas import COUNTERS, NATURAL_FACT
-from trendmart.session import Markers, new_run
+from trendmart.session import Markers, RunFolder, new_run
 from trendmart.sources import tables
 
-STATE_COLUMNS = (*star_ops.FACT_GROUP, *COUNTERS, "start_trending_date", "end_trending_date")
-TYPES = {f.name: f.dataType.simpleString() for f in NATURAL_FACT.fields}
-
-
-def _state_schema() -> str:
-    cols = ", ".join(f"{c} {TYPES[c]}" for c in STATE_COLUMNS)
-    return f"kind string, {cols}, video_title string"
+MEMBER = ("dimension", "value", "title")
+MEMBERS = "dimension string, value string, title string, key long"
+_TYPES = {f.name: f.dataType.simpleString() for f in NATURAL_FACT}
+ROLLUP_KEY = (*star_ops.FACT_GROUP, "title")
+ROLLUPS = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in (*ROLLUP_KEY, *COUNTERS)) + ", delivered long, trending_date date"
 
 
-class DailyFactState:
-    """Deltas, base versions and markers under one folder."""
+class DailyFact:
+    """The daily rollups and dimension members under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.compact_every = compact_every
-
-    def _markers(self, kind: str) -> list[dt.date]:
-        return [dt.date.fromisoformat(n) for n in Markers(self.spark, f"{self.folder}/{kind}").names()]
-
-    def _mark(self, kind: str, day: dt.date) -> None:
-        Markers(self.spark, f"{self.folder}/{kind}").write(day.isoformat())
-
-    def finished_days(self) -> list[dt.date]:
-        return self._markers("_done")
-
-    def base_day(self) -> dt.date | None:
-        bases = self._markers("_base")
-        return bases[-1] if bases else None
-
-    def write_delta(self, day: dt.date, delta: DataFrame) -> None:
-        delta.write.mode("overwrite").parquet(f"{self.folder}/delta/day={day.isoformat()}")
-        self._mark("_done", day)
-
-    def read(self) -> DataFrame:
-        """The current state: latest base merged with the deltas after it."""
-        base = self.base_day()
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(_state_schema()).parquet(f"{self.folder}/base/v={base.isoformat()}"))
-        later = [d for d in self.finished_days() if base is None or d > base]
-        if later:
-            paths = [f"{self.folder}/delta/day={d.isoformat()}" for d in later]
-            parts.append(self.spark.read.schema(_state_schema()).parquet(*paths))
-        if not parts:
-            return self.spark.createDataFrame([], _state_schema())
-        state = parts[0]
-        for p in parts[1:]:
-            state = state.unionByName(p)
-        return combine(state)
-
-    def compact_if_due(self, day: dt.date) -> None:
-        base = self.base_day()
-        pending = [d for d in self.finished_days() if base is None or d > base]
-        if len(pending) >= self.compact_every:
-            self.read().write.mode("overwrite").parquet(f"{self.folder}/base/v={day.isoformat()}")
-            self._mark("_base", day)
-
-
-def _rows(rollup: DataFrame, members: DataFrame) -> DataFrame:
-    rollup_rows = rollup.select(F.lit("rollup").alias("kind"), *STATE_COLUMNS, F.lit(None).cast("string").alias("video_title"))
-    member_rows = members.select(
-        F.lit("video").alias("kind"),
-        *[(F.col(c) if c == "video_id" else F.lit(None).cast(TYPES[c])).alias(c) for c in STATE_COLUMNS],
-        "video_title",
-    )
-    return rollup_rows.unionByName(member_rows)
-
-
-def day_delta(day_rows: DataFrame) -> DataFrame:
-    """One day's contribution: its rollup per natural group and its members."""
-    rollup = star_ops.peak_groups(day_rows, star_ops.FACT_GROUP)
-    members = day_rows.select("video_id", F.col("title").alias("video_title")).distinct()
-    return _rows(rollup, members)
-
-
-def combine(state: DataFrame) -> DataFrame:
-    """Merge state rows (bases and deltas): regroup the rollups, dedupe members."""
-    rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
-    merged = regroup_rollups(rollup)
-    members = state.where(F.col("kind") == "video").select("video_id", "video_title").distinct()
-    return _rows(merged, members)
-
-
-def natural_fact_of(state: DataFrame) -> DataFrame:
-    """The fact in natural keys from a merged state."""
-    rollup = state.where(F.col("kind") == "rollup").select(*STATE_COLUMNS)
-    members = state.where(F.col("kind") == "video").select("video_id", "video_title")
-    return star_ops.fan_out_to_titles(rollup, members, "video_title").select(*NATURAL_FACT.fieldNames())
-
-
-def run_daily_merges(spark: SparkSession, staged: DataFrame, state: DailyFactState) -> DataFrame:
-    """Fold every trending day of ``staged`` (cleansed rows partitioned by
-    trending day) into ``state`` in ascending order, skipping finished days."""
-    days = [r["trending_date"] for r in staged.select("trending_date").distinct().orderBy("trending_date").collect()]
-    finished = set(state.finished_days())
-    for day in days:
-        if day in finished:
-            continue
-        state.write_delta(day, day_delta(staged.where(F.col("trending_date") == F.lit(day))))
-        state.compact_if_due(day)
-    return natural_fact_of(state.read())
-
-
-def incremental_daily_fact_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Build the fact day by day from the landed feed; return it in natural keys."""
-    run = new_run(spark, "incremental_daily_fact_merge")
-    rows = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root))
-    staged_path = run.sub("cleansed_by_day")
-    rows.write.partitionBy("trending_date").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    return run_daily_merges(spark, staged, DailyFactState(spark, run.sub("daily_state")))
+        self.rollups_path, self.members_path = f"{folder}/daily_rollups", f"{folder}/members"
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        written = Markers(self.spark, path).exists("")
+        return self.spark.read.schema(schema).parquet(path) if written else self.spark.createDataFrame([], schema)
+
+    def rollups(self) -> DataFrame:
+        return self._read(self.rollups_path, ROLLUPS)
+
+    def members(self) -> DataFrame:
+        """Members of all dimensions: a video has its id as ``value`` and a title."""
+        return self._read(self.members_path, MEMBERS)
+
+    def delivered(self) -> dict[dt.date, int]:
+        """Raw rows per merged day, when it was merged."""
+        return dict(map(tuple, self.rollups().groupBy("trending_date").agg(F.max("delivered")).collect()))  # one row per day
+
+    def merge_day(self, rows: DataFrame, delivered: int) -> None:
+        """Replace one day's rollup by that of its cleansed rows."""
+        rollup = rows.groupBy(*ROLLUP_KEY, "trending_date").agg(*[F.max(c).alias(c) for c in COUNTERS], F.lit(delivered).cast("long").alias("delivered"))
+        (
+            rollup.hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trending_date")
+            .parquet(self.rollups_path)
+        )
+
+    def extend_members(self, rows: DataFrame, last_key: int) -> int:
+        """Add the members that are new in cleansed or rolled-up rows, with keys after
+        the last one; returns the last key then."""
+
+        def member(dimension: str, value, title=None):
+            text = F.lit(None).cast("string") if title is None else F.col(title)
+            return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), text.alias("title"))
+
+        every = F.array(
+            member("video_dim", F.col("video_id"), "title"),
+            *[member(f"{c.split('_')[0]}_dim", F.col(c)) for c in ("channel_title", "category_title", "region")],
+            member("date_dim", calendar_key("publish_time").cast("string")),
+        )
+        found = rows.select(F.explode(every).alias("m")).select("m.*").distinct()
+        known = self.members().select(*[F.col(c).alias(f"known_{c}") for c in MEMBER])
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in MEMBER]
+        keyed = found.join(known, same, "left_anti").withColumn("key", F.monotonically_increasing_id() + F.lit(last_key + 1))
+        seen = Observation()
+        keyed.observe(seen, F.max("key").alias("last")).write.mode("append").parquet(self.members_path)
+        return seen.get["last"] or last_key
+
+    def natural_fact(self) -> DataFrame:
+        """The fact in natural keys: every title of a video has its whole history."""
+        rollups = self.rollups()
+        days = rollups.withColumns({"start_trending_date": F.col("trending_date"), "end_trending_date": F.col("trending_date")})
+        titles = rollups.select("video_id", F.col("title").alias("video_title")).distinct()
+        return star_ops.fan_out_to_titles(regroup_rollups(days), titles, "video_title").select(*NATURAL_FACT.fieldNames())
+
+
+def merge_days(raw: DataFrame, documents: DataFrame, folder: str) -> list[dt.date]:
+    """Merge every trending day that has raw rows not merged yet, in ascending
+    order, into the tables under ``folder``; returns these days."""
+    fact = DailyFact(raw.sparkSession, folder)
+    raw = raw.withColumn("day", parse_trending_day("trending_date")).where("day IS NOT NULL")
+    merged = fact.delivered()
+    now = dict(map(tuple, raw.groupBy("day").count().collect()))  # one row per day
+    pending = sorted(day for day, count in now.items() if merged.get(day) != count)
+    last_key = fact.members().agg(F.max("key")).first()[0] or 0
+    if merged:  # a stop may have left the last day's members out
+        last_key = fact.extend_members(fact.rollups(), last_key)
+    if not pending:
+        return []
+    # Raw rows arrive in no order of days: sort them into folders once, so that each
+    # day then reads its own only.
+    columns = [*cleanse.REQUIRED_RAW, "category_id", "publish_time", "trending_date", "region", "day"]
+    landed = f"{folder}/landed/{uuid.uuid4().hex[:12]}"
+    due = raw.where(F.col("day").between(pending[0], pending[-1]) & F.col("day").isin(pending))
+    due.select(*columns).hint("rebalance", "day").write.partitionBy("day").parquet(landed)
+    rows = cleanse.cleanse(raw.sparkSession.read.parquet(landed), documents, keep=("day",))
+    for day in pending:
+        day_rows = rows.where(F.col("day") == F.lit(day))
+        fact.merge_day(day_rows, now[day])
+        last_key = fact.extend_members(day_rows, last_key)
+    return pending
+
+
+def incremental_daily_fact_merge(spark: SparkSession, root: str, target: RunFolder | None = None) -> DataFrame:
+    """Build the fact day by day from the landed feed, in ``target`` or a fresh run
+    folder; return it in natural keys."""
+    folder = (target or new_run(spark, "incremental_daily_fact_merge")).path
+    merge_days(tables.raw_snapshots(spark, root), tables.category_documents(spark, root), folder)
+    return DailyFact(spark, folder).natural_fact()
