@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ class DailyFact:
     def rollups(self) -> DataFrame:
         return self._read(self.rollups_path, ROLLUPS)
 
+    def rollup_of(self, day: dt.date) -> DataFrame:
+        """One day's rollup, read from its own folder."""
+        return self._read(f"{self.rollups_path}/trending_date={day}", ROLLUPS)
+
     def members(self) -> DataFrame:
         """Members of all dimensions: a video has its id as ``value`` and a title."""
         return self._read(self.members_path, MEMBERS)
@@ -63,8 +68,7 @@ class DailyFact:
         """Replace one day's rollup by that of its cleansed rows."""
         rollup = rows.groupBy(*ROLLUP_KEY, "trending_date").agg(*[F.max(c).alias(c) for c in COUNTERS], F.lit(delivered).cast("long").alias("delivered"))
         (
-            rollup.hint("rebalance")
-            .write.mode("overwrite")
+            rollup.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trending_date")
             .parquet(self.rollups_path)
@@ -119,10 +123,19 @@ def merge_days(raw: DataFrame, documents: DataFrame, folder: str) -> list[dt.dat
     due = raw.where(F.col("day").between(pending[0], pending[-1]) & F.col("day").isin(pending))
     due.select(*columns).hint("rebalance", "day").write.partitionBy("day").parquet(landed)
     rows = cleanse.cleanse(raw.sparkSession.read.parquet(landed), documents, keep=("day",))
-    for day in pending:
-        day_rows = rows.where(F.col("day") == F.lit(day))
-        fact.merge_day(day_rows, now[day])
-        last_key = fact.extend_members(day_rows, last_key)
+
+    def extend(day: dt.date) -> None:
+        nonlocal last_key
+        last_key = fact.extend_members(fact.rollup_of(day), last_key)
+
+    # A day's members are added, day after day, while the next day is merged.
+    with ThreadPoolExecutor(1) as members:
+        added = []
+        for day in pending:
+            fact.merge_day(rows.where(F.col("day") == F.lit(day)), now[day])
+            added.append(members.submit(extend, day))
+        for one in added:
+            one.result()  # raises what went wrong
     return pending
 
 
