@@ -123,6 +123,11 @@ class Markers:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        """Remove something that the caller has made in this run."""
+        fs, path = self._fs_path(name)
+        fs.delete(path, True)
+
     def names(self) -> list[str]:
         fs, path = self._fs_path("")
         if not fs.exists(path):
@@ -137,7 +142,8 @@ class Steps:
     replacement may leave it half done. Each step therefore writes its new rows to a
     folder of its own first and records that folder. A job repeated with the same
     ``folder`` skips finished steps, replaces from the recorded rows where it had
-    come that far, and computes only what was never recorded.
+    come that far, and computes only what was never recorded. Once a table is replaced,
+    rows that this run recorded for it are removed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -156,6 +162,10 @@ class Steps:
     def replace(self, step: str, rows: Callable[[], DataFrame], write: Callable[[DataFrame], None]) -> None:
         """Record the rows of a step and hand them to ``write``, unless that is done."""
         markers = Markers(self.spark, f"{self.folder}/{step}")
-        if not markers.exists("_done"):
-            write(self.record(step, rows))
-            markers.write("_done")
+        if markers.exists("_done"):
+            return
+        own = not markers.exists("_ready")
+        write(self.record(step, rows))
+        markers.write("_done")
+        if own:
+            markers.remove(markers.read("_ready").rsplit("/", 1)[1])

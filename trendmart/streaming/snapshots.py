@@ -2,25 +2,24 @@
 
 Every job reads new files from a landing folder, keeps its progress in a
 checkpoint folder, and can be stopped and restarted at any point: the file
-source records which files each micro-batch read, and every sink either is
-Spark's exactly-once file sink or writes each micro-batch idempotently under
-its batch id, so a replayed batch replaces its own output instead of adding
-to it.
+source records which files each micro-batch read, and every table records what a
+micro-batch changes in it, so that a replayed batch doesn't count twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmart.operators import cleanse
 from trendmart.operators.joins import broadcast_if_small
-from trendmart.schemas import RAW_SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS
-from trendmart.session import Markers, materialize
+from trendmart.plans.refresh import fold_in_rows
+from trendmart.schemas import COUNTERS, RAW_SNAPSHOT
+from trendmart.session import Markers, Steps, materialize
 from trendmart.sources import feed_files
 
 EPOCH = "_batch"
@@ -71,6 +70,45 @@ class BatchTable:
         return df if before is None else df.where(F.col(EPOCH) < before)
 
 
+class StateTable:
+    """A Parquet table of which every micro-batch rewrites some partitions.
+
+    A batch's rows are merged with those of the partitions that it touches. Steps are
+    recorded per batch, so a replayed batch counts once, and one that was stopped
+    while it replaced partitions finishes that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str):
+        self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
+
+    def _steps(self, batch_id: int) -> Steps:
+        return Steps(self.spark, f"{self.path}-batches/{batch_id}")
+
+    def read(self) -> DataFrame:
+        if not Markers(self.spark, self.path).exists(""):  # nothing was written yet
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def record(self, batch_id: int, step: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        return self._steps(batch_id).record(step, rows)
+
+    def update(self, batch_id: int, new: DataFrame, merge: Callable[[DataFrame], DataFrame], also: Sequence = ()) -> None:
+        """Replace the partitions of ``new`` rows, and those listed in ``also``, by
+        what ``merge`` makes of their old rows and the new ones."""
+        new = self.record(batch_id, "new", lambda: new)
+
+        def merged() -> DataFrame:
+            touched = [p for (p,) in new.select(self.partition).distinct().collect()]  # partitions are few
+            known = self.read().where(F.col(self.partition).isin([*touched, *also]))
+            return merge(known.unionByName(new)).select(*self.schema.names)
+
+        def write(rows: DataFrame) -> None:
+            rows = rows.hint("rebalance", self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows.partitionBy(self.partition).parquet(self.path)
+
+        self._steps(batch_id).replace("merged", merged, write)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start with the checkpoint; by default process what has landed and stop
     (``{"availableNow": True}``), or pass e.g. ``{"processingTime": "1 minute"}``."""
@@ -80,16 +118,26 @@ def _start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQue
 # Cleanse and append ----------------------------------------------------------
 
 
+def _append_to_table(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Add each micro-batch to the snapshot table that the batch jobs load too. Only
+    the partitions that a batch touches are rewritten, and a replayed batch adds
+    nothing twice."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fold_in_rows(batch.sparkSession, table, batch, f"{checkpoint}-folds", f"batch-{batch_id}")
+
+    return _start(rows.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
 def start_cleanse_stream(
-    spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
+    spark: SparkSession, landing: str, documents: DataFrame, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Cleanse arriving rows (category documents as a static lookup) and append
-    them to the partitioned snapshot table through the exactly-once file sink."""
+    them to the partitioned snapshot table, an existing table of the catalog."""
     rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents)
-    writer = rows.writeStream.format("parquet").partitionBy(*SNAPSHOT_PARTITIONS).option("path", table_path)
-    return _start(writer, checkpoint, trigger)
+    return _append_to_table(rows, table, checkpoint, trigger)
 
 
 # Drop repeated deliveries ----------------------------------------------------
@@ -154,10 +202,14 @@ STATS = T.StructType(
         T.StructField("first_day", T.DateType()),
         T.StructField("last_day", T.DateType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("part", T.IntegerType()),
     ]
 )
 
 
+STATS_PARTITIONS = 64
+
+
 def start_stats_stream(
     spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -165,33 +217,33 @@ def start_stats_stream(
 ) -> StreamingQuery:
     """Running peaks, trending span and row count per video and region.
 
-    Spark's streaming aggregation keeps the running values in its state store
-    (partial aggregation per batch first, so hot keys are folded early); in
-    update mode each batch emits only the keys it changed, and those rows are
-    upserted into the keyed table as a new version under the batch id.
+    The table holds one row per key, in partitions by the key's hash. A micro-batch
+    is aggregated first; then the partitions with its keys are rewritten, their rows
+    merged with the batch's.
     """
     rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents)
-    stats = rows.groupBy("video_id", "region").agg(
-        F.max("views").alias("views"),
-        F.max("likes").alias("likes"),
-        F.max("dislikes").alias("dislikes"),
-        F.max("comment_count").alias("comment_count"),
-        F.min("trending_date").alias("first_day"),
-        F.max("trending_date").alias("last_day"),
-        F.count(F.lit(1)).alias("rows"),
+    table = StateTable(spark, table_path, STATS, "part")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        part = F.pmod(F.xxhash64("video_id", "region"), F.lit(STATS_PARTITIONS)).cast("int").alias("part")
+        days = batch.withColumns({"first_day": F.col("trending_date"), "last_day": F.col("trending_date"), "rows": F.lit(1)})
+        table.update(batch_id, _merged_stats(days.select("*", part)), _merged_stats)
+
+    return _start(rows.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
+def _merged_stats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("video_id", "region", "part").agg(
+        *[F.max(c).alias(c) for c in COUNTERS],
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("rows").cast("long").alias("rows"),
     )
-    table = BatchTable(spark, table_path, STATS)
-    writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    return _start(writer, checkpoint, trigger)
 
 
 def current_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table's current rows: the latest version of every key."""
-    versions = BatchTable(spark, table_path, STATS).read()
-    latest = versions.groupBy("video_id", "region").agg(
-        F.max_by(F.struct(*[c for c in STATS.fieldNames() if c not in ("video_id", "region")]), EPOCH).alias("s")
-    )
-    return latest.select("video_id", "region", "s.*")
+    """The keyed table: one row per video and region."""
+    return StateTable(spark, table_path, STATS, "part").read().drop("part")
 
 
 # Daily volume with a cutoff ----------------------------------------------------
@@ -200,13 +252,20 @@ DAY_CLOSE_DAYS = 4
 VOLUME = T.StructType(
     [
         T.StructField("region", T.StringType()),
-        T.StructField("trending_date", T.DateType()),
         T.StructField("video_id", T.StringType()),
+        T.StructField("videos", T.LongType()),
         T.StructField("late_rows", T.LongType()),
+        T.StructField("seen_until", T.TimestampType()),
+        T.StructField("trending_date", T.DateType()),
     ]
 )
 
 
+def _close(day: str = "trending_date") -> Column:
+    """When a trending day closes: 00:00 UTC four days after it."""
+    return F.timestamp_seconds((F.unix_date(F.date_add(day, DAY_CLOSE_DAYS)) * 86400).cast("bigint"))
+
+
 def start_daily_volume_stream(
     spark: SparkSession,
     landing: str,
@@ -219,30 +278,64 @@ def start_daily_volume_stream(
     """Distinct on-time videos and late rows per region and trending day.
 
     A row is on time when it was ingested before its trending day + 4 days,
-    00:00 UTC (the day closes three days after it ends). Each micro-batch leaves
-    one small row per region, day and on-time video, and one for late rows. A row
-    is judged by its own ingestion time alone, so neither the order in which files
-    arrive nor how they fall into batches changes the result.
+    00:00 UTC (the day closes three days after it ends). An open day keeps the ids of
+    its on-time videos. Once rows ingested after its close have arrived, the day is
+    closed: its ids are dropped and only their number is kept. Should an on-time row
+    of a closed day arrive after all, out of order, that day is counted anew from the
+    landed files, so neither the order of files nor their batches change the result.
     """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        on_time = F.col("ingested_at") < _close()
+        return rows.groupBy("region", "trending_date", F.when(on_time, F.col("video_id")).alias("video_id")).agg(
+            F.lit(0).cast("long").alias("videos"),
+            F.count_if(~on_time).alias("late_rows"),
+            F.max("ingested_at").alias("seen_until"),
+        )
+
     rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents, keep=("ingested_at",))
-    close = F.timestamp_seconds((F.unix_date(F.date_add("trending_date", DAY_CLOSE_DAYS)) * 86400).cast("bigint"))
-    on_time = F.col("ingested_at") < close
-    table = BatchTable(spark, table_path, VOLUME)
+    table = StateTable(spark, table_path, VOLUME, "trending_date")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("region", "trending_date", F.when(on_time, F.col("video_id")).alias("video_id"))
-        table.write(counted.agg(F.count_if(~on_time).alias("late_rows")), batch_id)
+        new = table.record(batch_id, "counted", lambda: counted(batch))
+        before = table.read().agg(F.max("seen_until")).first()[0]
+        until = max(filter(None, [before, new.agg(F.max("seen_until")).first()[0]]), default=None)
+        ids = table.read().where("video_id IS NOT NULL")
+        closing = [d for (d,) in ids.where(_close() <= F.lit(until)).select("trending_date").distinct().collect()]
+        early = new.where(F.col("video_id").isNotNull() & (_close() <= F.lit(before))).select("trending_date").distinct()
+        anew = [d for (d,) in early.collect()]  # days; there are few
+
+        def merge(known: DataFrame) -> DataFrame:
+            if anew:
+                landed = spark.read.schema(RAW_SNAPSHOT).option("recursiveFileLookup", "true").parquet(landing)
+                again = counted(cleanse.cleanse(landed, documents, keep=("ingested_at",)).where(F.col("trending_date").isin(anew)))
+                stale = F.col("trending_date").isin(anew)
+                known = known.withColumns({
+                    "videos": F.when(stale, 0).otherwise(F.col("videos")),
+                    "video_id": F.when(~stale, F.col("video_id")),
+                }).unionByName(again.where("video_id IS NOT NULL"))
+            closed = _close() <= F.lit(until)
+            one = known.groupBy("region", "trending_date", "video_id").agg(
+                F.sum("videos").alias("videos"), F.sum("late_rows").alias("late_rows"), F.max("seen_until").alias("seen_until")
+            )
+            return one.groupBy("region", "trending_date", F.when(~closed, F.col("video_id")).alias("video_id")).agg(
+                (F.sum("videos") + F.count_if(closed & F.col("video_id").isNotNull())).alias("videos"),
+                F.sum("late_rows").alias("late_rows"),
+                F.max("seen_until").alias("seen_until"),
+            )
+
+        table.update(batch_id, new, merge, closing)
 
     return _start(rows.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per region and day: distinct on-time videos and late rows of all batches."""
+    """Per region and day: distinct on-time videos and late rows so far."""
     return (
-        BatchTable(spark, table_path, VOLUME)
+        StateTable(spark, table_path, VOLUME, "trending_date")
         .read()
         .groupBy("region", "trending_date")
-        .agg(F.count_distinct("video_id").alias("videos"), F.sum("late_rows").cast("bigint").alias("late_rows"))
+        .agg((F.sum("videos") + F.count("video_id")).alias("videos"), F.sum("late_rows").alias("late_rows"))
     )
 
 
@@ -250,14 +343,13 @@ def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_feed_file_stream(
-    spark: SparkSession, landing: str, documents: DataFrame, table_path: str, checkpoint: str,
+    spark: SparkSession, landing: str, documents: DataFrame, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Parse newly landed ``.csv`` objects by their own headers, cleanse the
-    records and append them to the partitioned snapshot table; the file
-    source reads every file exactly once across restarts, and the file sink
-    commits every micro-batch exactly once."""
+    records and append them to the partitioned snapshot table, an existing table of
+    the catalog; the file source reads every file exactly once across restarts."""
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -268,15 +360,4 @@ def start_feed_file_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = feed_files.with_relative_paths(reader.load(landing), landing)
     rows = cleanse.cleanse(feed_files.feed_records(files), documents)
-    writer = rows.writeStream.format("parquet").partitionBy(*SNAPSHOT_PARTITIONS).option("path", table_path)
-    return _start(writer, checkpoint, trigger)
-
-
-def appended_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
-    """Committed rows of a table written by a streaming file sink."""
-    return spark.read.parquet(table_path).select(*SNAPSHOT_COLUMNS)
-
-
-def day_close(day: dt.date) -> dt.datetime:
-    """When a trending day closes: 00:00 UTC four days after it."""
-    return dt.datetime.combine(day + dt.timedelta(days=DAY_CLOSE_DAYS), dt.time(), dt.timezone.utc)
+    return _append_to_table(rows, table, checkpoint, trigger)
