@@ -413,9 +413,9 @@ def fact_merge_new_batch(spark: SparkSession, root: str) -> DataFrame:
     cutoff = _instant(LATE_BATCH_CUTOFF)
     raw = tables.raw_snapshots(spark, root)
     docs = tables.category_documents(spark, root)
-    early = materialize(cleanse.cleanse(raw.where(F.col("ingested_at") < cutoff), docs), run.sub("cleansed_v1"))
-    first = star_ops.build_star(early, run.sub("star_v1"))
-    batch = materialize(cleanse.cleanse(raw.where(F.col("ingested_at") >= cutoff), docs), run.sub("batch"))
-    merged = merge.merge_batch(first, batch, run.sub("star_v2"))
-    return star_ops.resolve_natural_keys(merged)
+    early = materialize(cleanse.cleanse(raw.where(F.col("ingested_at") < cutoff), docs), run.sub("cleansed"))
+    star = merge.StarFolder(spark, run.sub("star"))
+    star.create(early)
+    star.merge(materialize(cleanse.cleanse(raw.where(F.col("ingested_at") >= cutoff), docs), run.sub("batch")), run.sub("merge"))
+    return star_ops.resolve_natural_keys(star.tables())
 

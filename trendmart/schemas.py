@@ -10,9 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# Regions served by the feed, in the order the feeds are configured.
-REGIONS = ("CA", "DE", "FR", "GB", "IN", "JP", "KR", "MX", "RU", "US")
-
 COUNTERS = ("views", "likes", "dislikes", "comment_count")
 
 # Header of a landed feed file, from video_id to description, in this order.
