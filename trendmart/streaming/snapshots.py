@@ -118,13 +118,15 @@ def _start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQue
 # Cleanse and append ----------------------------------------------------------
 
 
-def _append_to_table(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Add each micro-batch to the snapshot table that the batch jobs load too. Only
+def _append_to_table(
+    rows: DataFrame, cleansed: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Cleanse each micro-batch and add it to the snapshot table that the batch jobs load too. Only
     the partitions that a batch touches are rewritten, and a replayed batch adds
     nothing twice."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_in_rows(batch.sparkSession, table, batch, f"{checkpoint}-folds", f"batch-{batch_id}")
+        fold_in_rows(batch.sparkSession, table, cleansed(batch), f"{checkpoint}-folds", f"batch-{batch_id}")
 
     return _start(rows.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -136,8 +138,8 @@ def start_cleanse_stream(
 ) -> StreamingQuery:
     """Cleanse arriving rows (category documents as a static lookup) and append
     them to the partitioned snapshot table, an existing table of the catalog."""
-    rows = cleanse.cleanse(snapshot_stream(spark, landing, max_files_per_trigger), documents)
-    return _append_to_table(rows, table, checkpoint, trigger)
+    rows = snapshot_stream(spark, landing, max_files_per_trigger)
+    return _append_to_table(rows, lambda batch: cleanse.cleanse(batch, documents), table, checkpoint, trigger)
 
 
 # Drop repeated deliveries ----------------------------------------------------
@@ -359,5 +361,6 @@ def start_feed_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = feed_files.with_relative_paths(reader.load(landing), landing)
-    rows = cleanse.cleanse(feed_files.feed_records(files), documents)
-    return _append_to_table(rows, table, checkpoint, trigger)
+    return _append_to_table(
+        files, lambda batch: cleanse.cleanse(feed_files.feed_records(batch), documents), table, checkpoint, trigger
+    )
