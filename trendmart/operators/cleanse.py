@@ -86,8 +86,9 @@ def cleanse(raw: DataFrame, documents: DataFrame, keep: tuple[str, ...] = ()) ->
     )
 
 
-def rejected_rows(raw: DataFrame, documents: DataFrame) -> DataFrame:
-    """Every raw row that cleansing drops, with the first reason it fails.
+def rejected_rows(raw: DataFrame, documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw row that cleansing drops, with the first reason it fails (plus the
+    raw columns named in ``keep``).
 
     Reasons, in order: ``missing_field`` (video id, title, channel or a counter
     is NULL), ``bad_publish_time``, ``bad_trending_date``, ``unknown_category``
@@ -96,16 +97,10 @@ def rejected_rows(raw: DataFrame, documents: DataFrame) -> DataFrame:
     known = broadcast_if_small(
         resolvable_categories(documents).select("region", "category_id").distinct().withColumn("_known", F.lit(True))
     )
+    columns = ("video_id", "region", "trending_date", "category_id", "source_file", "ingested_at")
     parsed = raw.select(
-        "video_id",
-        "region",
-        "trending_date",
-        "category_id",
-        "source_file",
-        "ingested_at",
+        *dict.fromkeys((*columns, "channel_title", *COUNTERS, *keep)),
         trim_spaces("title").alias("_title"),
-        "channel_title",
-        *COUNTERS,
         utc_publish_date("publish_time").alias("_publish"),
         parse_trending_day("trending_date").alias("_trending"),
     )
@@ -120,5 +115,5 @@ def rejected_rows(raw: DataFrame, documents: DataFrame) -> DataFrame:
         parsed.join(known, ["region", "category_id"], "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("video_id", "region", "trending_date", "category_id", "source_file", "ingested_at", "reason")
+        .select(*columns, "reason", *keep)
     )

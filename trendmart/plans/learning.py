@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.models import category_text, next_day_views, trend_length
+from trendmart.models.view_factors import view_factors as fit_view_factors
 from trendmart.operators import cleanse
+from trendmart.operators import star as star_ops
 from trendmart.session import materialize, new_run
 from trendmart.sources import tables
 
@@ -41,3 +43,10 @@ def next_day_views_forecast(spark: SparkSession, root: str) -> DataFrame:
     errors = materialize(next_day_views.held_out_errors(forecasts), run.sub("held_out_errors"))
     logging.getLogger(__name__).info("held-out videos: %s", errors.first().asDict())
     return forecasts
+
+
+def view_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Fit how title length, weekend publishing and days until trending go with views,
+    on the fact whose rows count only for the title they carry."""
+    snapshots = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root))
+    return fit_view_factors(star_ops.natural_fact(snapshots, title_match=True))

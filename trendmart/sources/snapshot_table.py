@@ -43,6 +43,11 @@ def overwrite_partitions(rows: DataFrame, name: str) -> None:
     )
 
 
+def append_rows(rows: DataFrame, name: str) -> None:
+    """Add ``rows`` to table ``name`` in files of their own."""
+    rows.select(*SNAPSHOT_COLUMNS).hint("rebalance", *SNAPSHOT_PARTITIONS).write.mode("append").insertInto(name)
+
+
 def partitions_of(rows: DataFrame) -> list[tuple[str, int, int]]:
     """The partitions that rows belong to; there are few, so they come to the driver."""
     return sorted(map(tuple, rows.select(*SNAPSHOT_PARTITIONS).distinct().collect()))
@@ -92,3 +97,10 @@ def read_snapshot_table(
 def partition_counts(spark: SparkSession, name: str) -> DataFrame:
     """Rows per partition of the table."""
     return spark.read.table(name).groupBy(*SNAPSHOT_PARTITIONS).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def file_counts(spark: SparkSession, name: str) -> DataFrame:
+    """Rows and data files per partition of the table."""
+    files = spark.read.table(name).select(*SNAPSHOT_PARTITIONS, F.col("_metadata.file_path").alias("file"))
+    files = files.groupBy(*SNAPSHOT_PARTITIONS, "file").agg(F.count(F.lit(1)).alias("n"))
+    return files.groupBy(*SNAPSHOT_PARTITIONS).agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("files"))
