@@ -344,14 +344,8 @@ def daily_volume(spark: SparkSession, table_path: str) -> DataFrame:
 # Landed feed files -----------------------------------------------------------
 
 
-def start_feed_file_stream(
-    spark: SparkSession, landing: str, documents: DataFrame, table: str, checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Parse newly landed ``.csv`` objects by their own headers, cleanse the
-    records and append them to the partitioned snapshot table, an existing table of
-    the catalog; the file source reads every file exactly once across restarts."""
+def landed_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole text of each ``.csv`` object, as it lands."""
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -360,7 +354,18 @@ def start_feed_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = feed_files.with_relative_paths(reader.load(landing), landing)
+    return reader.load(landing)
+
+
+def start_feed_file_stream(
+    spark: SparkSession, landing: str, documents: DataFrame, table: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Parse newly landed ``.csv`` objects by their own headers, cleanse the
+    records and append them to the partitioned snapshot table, an existing table of
+    the catalog; the file source reads every file exactly once across restarts."""
+    files = feed_files.with_relative_paths(landed_file_stream(spark, landing, max_files_per_trigger), landing)
     return _append_to_table(
         files, lambda batch: cleanse.cleanse(feed_files.feed_records(batch), documents), table, checkpoint, trigger
     )
