@@ -47,6 +47,27 @@ def test_repeated_lines_stay_only_in_the_last_document(spark):
     assert {r.keeper for r in rows} == {None} and rows[0].__fields__ == ["doc_id", "text", "n_lines", "keeper", "n_dropped"]
 
 
+def test_a_very_common_line_is_spread_over_tasks(spark):
+    line = "This line is made up and longer than forty characters."
+    texts = [f"{line}\nthis one is also longer than forty characters, number {i}" for i in range(8000)]
+    names = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        found = line_dedup.drop_repeated_lines(documents(spark, texts))
+        assert sum(r.n_dropped for r in found.collect()) == len(texts) - 1
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_token_files_return_every_id_in_order(spark):
     from tokenizers import Tokenizer
 
@@ -127,6 +148,20 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotations(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_quotations_are_told_from_stray_marks(spark):
+    # The insult is made up for the test.
+    texts = [
+        'a 6" pipe and you blorf',
+        'a 6" pipe and "you blorf" they said',
+        'never "closed here\nyou blorf and "more" of it',
+        "« you blorf » and „you blorf“, (“blorf!”)",
+        '"quoted" you blorf "quoted"',
+        "blorf " + '"' * 99_999,
+    ]
+    rows = toxicity.document_finds(documents(spark, texts), {"blorf": 1.0}).orderBy("doc_id").collect()
+    assert [round(r.abuse, 6) for r in rows] == [1.0, 0.1, 1.0, 0.3, 1.0, 1.0]
+
+
 def test_toxicity_finds_short_misspelled_terms_but_no_ordinary_words(spark):
     # The insults and their misspellings are made up for the test.
     texts = [f"you are a blorf and a vexnaked blorf {i}" if i % 3 == 0 else f"number {i} is a fine glorf day" for i in range(90)]

@@ -22,8 +22,8 @@ def component_ids(edges: DataFrame) -> DataFrame:
     Every round hangs the larger neighbours of each node on its smallest one, then
     the smaller neighbours, until only stars are left; the rounds grow with the
     logarithm of the graph. A round's links are written to the shared folder.
-    Minima are aggregated before they are joined back, so that a node with very
-    many neighbours is spread over tasks.
+    Minima are written before they are joined back: only then can Spark split the
+    links of a node with very many neighbours over tasks.
     """
     links, before = staged(_directed(edges), "links"), None
     while True:
@@ -32,10 +32,10 @@ def component_ids(edges: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
         before = state
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = staged(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "minima")
         large = _directed(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         large = staged(large, "links")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = staged(large.groupBy("a").agg(F.min("b").alias("m")), "minima")
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = staged(_directed(small.unionAll(least.select("a", F.col("m").alias("b")))), "links")
 

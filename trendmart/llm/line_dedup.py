@@ -7,7 +7,8 @@ Lines over the threshold go everywhere but there. Only hashes travel; texts are
 shuffled once, to meet the hashes they lose, and put together by position.
 
 Null and empty texts are one empty line. Rows that repeat a doc_id count as
-documents of their own, all of which keep what the largest doc_id keeps.
+documents of their own, all of which keep what the largest doc_id keeps. An empty
+table gives an empty one.
 """
 
 from __future__ import annotations
@@ -41,10 +42,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
         docs.select("doc_id", F.explode(F.array_compact(F.array_distinct(_line_hashes(text, min_chars)))).alias("line")),
         "lines",
     )
-    repeated = (
+    # Written before they are joined back: Spark can then split the rows of a very common
+    # line over tasks, which it can't where the join follows the aggregation in one stage.
+    repeated = staged(
         lines.groupBy("line")
         .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n") >= min_documents)
+        .where(F.col("n") >= min_documents),
+        "repeated-lines",
     )
     lost = (
         lines.join(repeated, "line")

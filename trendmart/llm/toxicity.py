@@ -34,6 +34,7 @@ BETWEEN_WORDS = r"(?U)(?<![\W_])[\W_&&\S]*+\s[\W_]*+"
 QUOTES = re.compile("[\"“”„«»]")
 WINDOW = 6  # words on either side of a find
 QUOTED_WEIGHT = 0.1
+LONGEST_QUOTE = 50  # words
 REMEMBERED = 600_000  # words looked up; the store starts afresh when it is full
 
 
@@ -45,6 +46,34 @@ def word_forms(word: str) -> set[str]:
     return {*runs, SIGNS_AT_ENDS.sub("", word)} if runs else set()
 
 
+def quoted_words(text: str) -> np.ndarray:
+    """Which words between spaces stand in quotation marks that close on their line.
+
+    A mark before a word opens, one after a word closes; one that stands alone does
+    what is due. So an inch sign, or a mark never closed, changes no other quotation.
+    """
+    quoted = []
+    for line in text.splitlines():
+        words = line.split()
+        inside, start = np.zeros(len(words), dtype=bool), None
+        for i, word in enumerate(words):
+            if not QUOTES.search(word):
+                continue
+            solid = [k for k, c in enumerate(word) if c.isalnum()] or [None]
+            for mark in QUOTES.finditer(word):
+                after = solid[0] is not None and solid[0] < mark.start()
+                before = solid[-1] is not None and solid[-1] > mark.start()
+                if before and after:
+                    continue
+                if before or (start is None and not after):
+                    start = i
+                elif start is not None:
+                    inside[start : i + 1] |= i - start <= LONGEST_QUOTE
+                    start = None
+        quoted.append(inside)
+    return np.concatenate(quoted)
+
+
 def learn_lexicon(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, float], set[str]]:
     """Words of (text, toxic) rows that lie in toxic rows only, or nearly so, with
     weights up to 1. A word weighs 1 if toxic rows spread at random would hold
@@ -158,12 +187,9 @@ def document_finds(docs: DataFrame, terms: dict[str, float], ordinary: Collectio
         known: set[str] = set()
         weights: dict[str, float] = {}
 
-        def abuse(words: list[str]) -> tuple[float, int]:
+        def abuse(text: str, words: list[str]) -> tuple[float, int]:
             at = [i for i, word in enumerate(words) if word in weights]
-            quoted = np.zeros(len(words), dtype=bool)
-            marks = [i for i, word in enumerate(words) for _ in QUOTES.findall(word)]
-            for a, b in zip(marks[::2], marks[1::2]):
-                quoted[a : b + 1] = b - a <= 50
+            quoted = quoted_words(text) if QUOTES.search(text) else np.zeros(len(words), dtype=bool)
             total = 0.0
             for k, i in enumerate(at):
                 near = (k > 0 and i - at[k - 1] <= WINDOW) + (k + 1 < len(at) and at[k + 1] - i <= WINDOW)
@@ -179,7 +205,7 @@ def document_finds(docs: DataFrame, terms: dict[str, float], ordinary: Collectio
                     if weight := max(map(lexicon.weight, word_forms(word)), default=0.0):
                         weights[word] = weight
                 known |= distinct
-                rows.append((*(abuse(words) if not distinct.isdisjoint(weights) else (0.0, 0)), len(words)))
+                rows.append((*(abuse(text, words) if not distinct.isdisjoint(weights) else (0.0, 0)), len(words)))
                 if len(known) > REMEMBERED:
                     known, weights = set(), {}
             yield pa.RecordBatch.from_arrays(
