@@ -265,6 +265,19 @@ def test_vector_search_is_exact_with_ties(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_queries_meet_every_shard_block_by_block(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(90, 4))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "SHARD", 20)
+    monkeypatch.setattr(vector_search, "QUERIES", 12)
+    got = vector_search.nearest_vectors(frame, F.col("vec_id") % 2 == 0, k=3).collect()
+    away = np.sqrt(((points[:, None] - points) ** 2).sum(2))
+    np.fill_diagonal(away, np.inf)
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == {
+        (q, k + 1, int(i)) for q in range(0, 90, 2) for k, i in enumerate(np.argsort(away[q])[:3])
+    }
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component_id for r in component_ids(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -12,8 +12,6 @@ Equal distances go by vec_id. With fewer candidates than asked for, all return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from trendmart.llm.embedding_dedup import usable
 
 SHARD, QUERY_BLOCK, LEAF = 4096, 256, 64
+QUERIES = 64 * QUERY_BLOCK  # most queries that meet a shard in one task
 
 
 class VantageTree:
@@ -84,42 +83,39 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, factor: f
     """The k nearest other rows of (vec_id, embedding) for each row that is a
     query: query_id, rank, vec_id and score, their Euclidean distance."""
     fine = vectors.where(usable(F.col("embedding")))
-    one = F.struct(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     # Counts decide how finely to deal, never what is compared.
     total, asked = fine.agg(F.count("*"), F.count_if(is_query)).first()
-    n_shards, n_blocks = total // SHARD + 1, asked // QUERY_BLOCK + 1
-
-    def dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
-        return rows.groupBy(part).agg(F.collect_list(one).alias(f"{name}_rows"))
-
-    shards = dealt(fine, "shard", n_shards)
-    blocks = dealt(fine.where(is_query), "block", n_blocks)
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, tree = None, None
-        for batch in batches:
-            for i in range(batch.num_rows):
-                number = batch[0][i].as_py()
-                if number != shard:
-                    shard, tree = number, VantageTree(*_arrays(batch[1][i]))
-                ids, queries = _arrays(batch[2][i])
+    n_shards, n_blocks = total // SHARD + 1, asked // QUERIES + 1
+
+    def part(count: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    pair = ["shard", "block"]
+    shards = fine.select("vec_id", "embedding", part(n_shards).alias("shard"), every(n_blocks).alias("block"))
+    blocks = fine.where(is_query).select("vec_id", "embedding", every(n_shards).alias("shard"), part(n_blocks).alias("block"))
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        out = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        if shard.num_rows and block.num_rows:
+            tree = VantageTree(*_arrays(shard))
+            for at in range(0, block.num_rows, QUERY_BLOCK):
+                ids, queries = _arrays(block.slice(at, QUERY_BLOCK))
                 best, found = tree.nearest(ids, queries, k, factor)
                 real = np.isfinite(best)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, real.sum(1))), pa.array(found[real]), pa.array(best[real])],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-    found = shards.join(blocks, "shard").select("shard", "shard_rows", "block_rows").mapInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
+                for column, values in zip(out, (np.repeat(ids, real.sum(1)), found[real], best[real])):
+                    column.append(values)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, out))))
+
+    # Each vector crosses to Python once per shard and block, never once per query.
+    found = shards.groupBy(*pair).cogroup(blocks.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _arrays(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids = rows.values.field("id").to_numpy()
-    vectors = rows.values.field("vector").flatten().to_numpy(zero_copy_only=False)
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids = rows["vec_id"].to_numpy()
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return ids, vectors.reshape(len(ids), -1).astype(np.float64)
