@@ -303,3 +303,16 @@ def test_empty_tables_give_empty_results(spark):
         vector_search.nearest_vectors(vectors, F.lit(True)),
     ):
         assert result.count() == 0
+
+
+def test_texts_are_not_shuffled_to_drop_similar_ones(spark):
+    docs = documents(spark, ["one two three four five six seven", "one two three four five six seven", "another text"])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        kept = ngram_join.keep_one_of_each(docs)
+        assert kept.count() == 2
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
