@@ -67,3 +67,15 @@ def test_no_rows(spark, tmp_path):
     none = tables.raw_snapshots(spark, root).where("video_id = ''")
     assert merge_days(none, tables.category_documents(spark, root), str(tmp_path)) == []
     assert DailyFact(spark, str(tmp_path)).natural_fact().collect() == []
+
+
+def test_members_of_few_rows_are_found_without_a_shuffle_of_the_known(spark, tmp_path):
+    row = "'v1' AS video_id, 't1' AS title, 'c' AS channel_title, 'k' AS category_title, 'GB' AS region, DATE'2018-01-01' AS publish_time"
+    rows = spark.sql(f"SELECT {row}")
+    fact = DailyFact(spark, str(tmp_path))
+    last = fact.extend_members(rows, 0, few=True)
+    before = set(map(tuple, fact.members().collect()))
+    assert len(before) == 5
+    fact.extend_members(rows.unionByName(rows.withColumn("title", F.lit("t2"))), last, few=True)
+    new = set(map(tuple, fact.members().collect())) - before
+    assert [m[:3] for m in new] == [("video_dim", "v1", "t2")] and fact.members().count() == 6

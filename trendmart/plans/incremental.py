@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from trendmart.functions.fields import calendar_key, parse_trending_day
 from trendmart.operators import cleanse
 from trendmart.operators import star as star_ops
+from trendmart.operators.joins import BROADCAST_ROW_LIMIT
 from trendmart.operators.merge import regroup_rollups
 from trendmart.schemas import COUNTERS, NATURAL_FACT
 from trendmart.session import Markers, RunFolder, new_run
@@ -74,9 +75,10 @@ class DailyFact:
             .parquet(self.rollups_path)
         )
 
-    def extend_members(self, rows: DataFrame, last_key: int) -> int:
+    def extend_members(self, rows: DataFrame, last_key: int, few: bool = False) -> int:
         """Add the members that are new in cleansed or rolled-up rows, with keys after
-        the last one; returns the last key then."""
+        the last one; returns the last key then. Members of ``few`` rows are looked for
+        among the known ones without a shuffle of those."""
 
         def member(dimension: str, value, title=None):
             text = F.lit(None).cast("string") if title is None else F.col(title)
@@ -90,6 +92,8 @@ class DailyFact:
         found = rows.select(F.explode(every).alias("m")).select("m.*").distinct()
         known = self.members().select(*[F.col(c).alias(f"known_{c}") for c in MEMBER])
         same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in MEMBER]
+        if few:
+            known = known.join(F.broadcast(found), same, "left_semi")
         keyed = found.join(known, same, "left_anti").withColumn("key", F.monotonically_increasing_id() + F.lit(last_key + 1))
         seen = Observation()
         keyed.observe(seen, F.max("key").alias("last")).write.mode("append").parquet(self.members_path)
@@ -126,7 +130,7 @@ def merge_days(raw: DataFrame, documents: DataFrame, folder: str) -> list[dt.dat
 
     def extend(day: dt.date) -> None:
         nonlocal last_key
-        last_key = fact.extend_members(fact.rollup_of(day), last_key)
+        last_key = fact.extend_members(fact.rollup_of(day), last_key, few=now[day] <= BROADCAST_ROW_LIMIT)
 
     # A day's members are added, day after day, while the next day is merged.
     with ThreadPoolExecutor(1) as members:
