@@ -169,18 +169,18 @@ def start_dedup_stream(
     cols = [f.name for f in RAW_SNAPSHOT.fields]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        best = (
-            batch.withColumn("_key", copy_key())
-            .groupBy("_key")
-            .agg(F.min_by(F.struct(*cols), F.struct("ingested_at", "source_file")).alias("r"))
-            .select("r.*", "_key")
-        )
-        best = materialize(best, f"{out_path}/_pending/batch={batch_id}", replace=True)
-        # The batch's keys are few; the history is only scanned (one column) and
-        # filtered against them, never shuffled.
-        keys = broadcast_if_small(best.select("_key"))
-        seen = table.read(before=batch_id).select("_key").join(keys, "_key", "left_semi")
-        table.write(best.join(seen, "_key", "left_anti"), batch_id)
+        rows = batch.withColumn("_key", copy_key())
+        pending = f"{out_path}/_pending/batch={batch_id}"
+        keys = materialize(rows.groupBy("_key").agg(F.count("*").alias("copies")), f"{pending}/keys", replace=True)
+        # Keys with copies, in this batch or written before, are few. Only their rows
+        # are grouped; all others go from the landed files to the table.
+        repeated = broadcast_if_small(keys.where("copies > 1").select("_key"))
+        first = F.min_by(F.struct(*cols), F.struct("ingested_at", "source_file")).alias("r")
+        firsts = rows.join(repeated, "_key", "left_semi").groupBy("_key").agg(first).select("r.*", "_key")
+        best = rows.join(repeated, "_key", "left_anti").select(*cols, "_key").unionByName(firsts)
+        seen = table.read(before=batch_id).select("_key").join(broadcast_if_small(keys.select("_key")), "_key", "left_semi")
+        seen = materialize(seen, f"{pending}/seen", replace=True)
+        table.write(best.join(broadcast_if_small(seen), "_key", "left_anti"), batch_id)
 
     writer = snapshot_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(per_batch)
     return _start(writer, checkpoint, trigger)
