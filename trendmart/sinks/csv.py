@@ -35,6 +35,10 @@ EMPTY_MARKER = "\u0000"
 READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", enforceSchema="false", emptyValue=EMPTY_MARKER)
 
 
+# Records may hold line ends, so a file is read by one task: files stay this short.
+ROWS_PER_FILE = 200_000
+
+
 def _restore_empty(df: DataFrame) -> DataFrame:
     return df.select(
         *[
@@ -47,8 +51,9 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as header CSV into ``path``, replacing the folder's content."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as header CSV into ``path``, replacing the folder's content; files
+    hold at most ``ROWS_PER_FILE`` rows each."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", str(ROWS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
