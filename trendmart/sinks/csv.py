@@ -107,6 +107,10 @@ def read_parts_by_header(spark: SparkSession, folder: str, schema: T.StructType)
     lines = lines.select(part, "value", F.monotonically_increasing_id().alias("_row"))
     headers = lines.groupBy("_file").agg(csv_fields(F.min_by("value", "_row")).alias("_names"))
     width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    # Where each wanted column stands is worked out once a part, not for every record.
+    wanted = F.array(*[F.lit(f.name) for f in schema.fields])
+    places = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
+    headers = headers.select("_file", places.alias("_places"))
     positional = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
     options = dict(READ_OPTIONS, enforceSchema="true", mode="PERMISSIVE")
     records = parts(spark.read.options(**options)).schema(positional).csv(path)
@@ -114,10 +118,9 @@ def read_parts_by_header(spark: SparkSession, folder: str, schema: T.StructType)
     # One row per part file: a small side, broadcast after a size check.
     bound = records.join(broadcast_if_small(headers), "_file")
 
-    def field(f: T.StructField) -> F.Column:
-        idx = F.array_position(F.col("_names"), F.lit(f.name)).cast("int")
-        value = F.when(idx > 0, F.get(F.col("_fields"), idx - 1))
-        value = F.when(value == EMPTY_MARKER, F.lit("")).otherwise(value)
-        return value.cast(f.dataType).alias(f.name)
+    def value(place: F.Column) -> F.Column:
+        text = F.get("_fields", place)  # NULL for a column that the part lacks
+        return F.when(text == EMPTY_MARKER, F.lit("")).otherwise(text)
 
-    return bound.select(*[field(f) for f in schema.fields])
+    values = bound.select(F.transform("_places", value).alias("_values"))
+    return values.select(*[F.get("_values", F.lit(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
