@@ -44,3 +44,13 @@ def test_trend_length_model_covers_every_video_and_region(spark):
     assert out.count() == expected
     assert out.where(F.col("predicted_days").isNull()).count() == 0
     assert out.first()["holdout_rmse"] > 0
+
+
+def test_a_channel_counts_by_its_other_videos(spark):
+    rows = [(f"v{i}", "long", 9.0) for i in range(200)] + [(f"w{i}", "short", 1.0) for i in range(200)] + [("x", "one", 100.0)]
+    data = spark.createDataFrame(rows, "video_id string, channel_title string, days_listed double")
+    fresh = spark.createDataFrame([("y", "unknown", 3.0)], data.schema)
+    days = {r.channel_title: r.channel_days for r in trend_length.with_channel_days(data.union(fresh), data).collect()}
+    mean = (200 * 9 + 200 + 100) / 401
+    assert days["long"] > 8 and days["short"] < 2
+    assert abs(days["one"] - mean) < 1e-9 and abs(days["unknown"] - mean) < 1e-9

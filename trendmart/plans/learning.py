@@ -26,10 +26,10 @@ def category_from_text_model(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_length_model(spark: SparkSession, root: str) -> DataFrame:
     """Train a trending-length regressor; predict days for every video and region."""
+    run = new_run(spark, "trend_length_model")
     snapshots = cleanse.cleanse(tables.raw_snapshots(spark, root), tables.category_documents(spark, root))
-    data = trend_length.examples(snapshots)
-    model = trend_length.train(data)
-    return trend_length.predict(model, data)
+    data = materialize(trend_length.examples(snapshots), run.sub("examples"))
+    return trend_length.predict(trend_length.train(data, run.sub("training")))
 
 
 def next_day_views_forecast(spark: SparkSession, root: str) -> DataFrame:
