@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words remembered at once; the store starts afresh when it is full.
+# Words and parts of words remembered at once; the stores start afresh when they are full.
 REMEMBERED = 800_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Signs that both kinds of vocabulary keep together when they follow letters.
@@ -67,8 +67,9 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text (unsigned 32-bit), in order; a null text has none."""
-        if len(self.known) + len(self.firsts) > REMEMBERED:
-            for store in (self.known, self.firsts, self.parts, self.tails):
+        stores = (self.known, self.firsts, self.parts, self.tails)
+        if sum(map(len, stores)) > REMEMBERED:
+            for store in stores:
                 store.clear()
         return [np.frombuffer(self._text_ids(text) if text else b"", dtype=np.uint32) for text in texts]
 
